@@ -229,3 +229,58 @@ def values_at_ranks(ranked: DataFrame, groups: list[str], value: str, targets: D
     return r.join(F.broadcast(t), on).select(
         *[F.col(f"t.{g}").alias(g) for g in groups], F.col("t.target"), F.col(f"r.{value}").alias(value)
     )
+
+
+def prefix_sums(
+    df: DataFrame,
+    groups: list[str],
+    order: str,
+    sums: list[str],
+    descending: bool = False,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add ``<c>_before``: the sum of ``c`` over rows earlier in ``order`` within the group.
+
+    ``df`` holds one row per group and distinct ``order`` value (aggregate
+    first).  Small inputs use a window partitioned by the groups; larger
+    ones cut ``order`` into global ranges at approximate quantiles, sum per
+    group and range, broadcast the per-range offsets and run the window per
+    (group, range), so no task sorts a whole group.
+    """
+    key = F.col(order)
+    sort = key.desc() if descending else key.asc()
+    n = df.count()
+    if n <= rows_per_range:
+        w = Window.partitionBy(*groups).orderBy(sort).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in sums})
+    splits = _range_splits(df, order, n, rows_per_range)
+    bucketizer = Bucketizer(
+        splits=[float("-inf")] + splits + [float("inf")],
+        inputCol="_order_key",
+        outputCol="_range",
+        handleInvalid="keep",
+    )
+    keyed = bucketizer.transform(df.withColumn("_order_key", key.cast("double")))
+    if descending:
+        keyed = keyed.withColumn("_range", -F.col("_range"))
+    totals = keyed.groupBy(*groups, "_range").agg(*[F.sum(c).alias(f"_s{i}") for i, c in enumerate(sums)]).collect()
+    assert len(totals) <= 10 * MAX_RANGES
+    running: dict = {}
+    rows = []
+    for r in sorted(totals, key=lambda r: (tuple(str(r[g]) for g in groups), r["_range"])):
+        g = tuple(r[c] for c in groups)
+        acc = running.get(g, [0] * len(sums))
+        rows.append(g + (float(r["_range"]),) + tuple(acc))
+        running[g] = [a + (r[f"_s{i}"] or 0) for i, a in enumerate(acc)]
+    schema = ", ".join(
+        [f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups]
+        + ["_range double"]
+        + [f"_o{i} {df.schema[c].dataType.simpleString()}" for i, c in enumerate(sums)]
+    )
+    offsets = df.sparkSession.createDataFrame(rows, schema)
+    w = Window.partitionBy(*groups, "_range").orderBy(sort).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        keyed.join(F.broadcast(offsets), [*groups, "_range"])
+        .withColumns({f"{c}_before": F.coalesce(F.sum(c).over(w), F.lit(0)) + F.col(f"_o{i}") for i, c in enumerate(sums)})
+        .drop("_range", "_order_key", *[f"_o{i}" for i in range(len(sums))])
+    )
