@@ -55,7 +55,7 @@ def class_id(label: str | Column, classes: str | Column) -> Column:
 def canonical_label(label: str | Column, classes: str | Column) -> Column:
     """Vocabulary spelling of ``label``, null when it matches no class."""
     p = class_position(label, classes)
-    return F.when(p > 0, F.element_at(col(classes), p.cast("int")))
+    return F.when(p > 0, F.get(col(classes), (p - 1).cast("int")))
 
 
 def first_argmax(values: str | Column) -> Column:

@@ -144,7 +144,7 @@ def log_loss(usable: DataFrame, by: list[str]) -> DataFrame:
     """``by..., log_loss``: mean -ln p(true) after clipping and renormalising."""
     clipped = F.transform("probabilities", lambda x: F.least(F.greatest(x, F.lit(EPS)), F.lit(1 - EPS)))
     total = F.aggregate(clipped, F.lit(0.0), lambda a, x: a + x)
-    p_true = F.element_at(clipped, F.col("label_id") + 1) / total
+    p_true = F.get(clipped, F.col("label_id")) / total
     return usable.groupBy(*by).agg(F.avg(-F.log(p_true)).alias("log_loss"))
 
 
@@ -197,7 +197,7 @@ def roc_auc(usable: DataFrame, by: list[str]) -> DataFrame:
     )
     micro = auc_from_events(ev, by).select(*by, F.col("auc").alias("micro"))
     # Samples: per row, the area of its K scores with its label as the only positive.
-    own = F.element_at("probabilities", F.col("label_id") + 1)
+    own = F.get(F.col("probabilities"), F.col("label_id"))
     lower = F.size(F.filter("probabilities", lambda x: x < own))
     equal = F.size(F.filter("probabilities", lambda x: x == own)) - 1
     row_auc = F.when(F.col("k") > 1, (lower + equal * 0.5) / (F.col("k") - 1))
@@ -322,7 +322,7 @@ def pr_curve(usable: DataFrame, by: list[str]) -> DataFrame:
 def name_classes(df: DataFrame, vocab: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """Replace a 0-based class id by its name from ``vocab(model_id, classes)``."""
     return df.join(F.broadcast(vocab), "model_id").withColumn(
-        name_col, F.element_at("classes", F.col(id_col) + 1)
+        name_col, F.get(F.col("classes"), F.col(id_col))
     ).drop("classes")
 
 

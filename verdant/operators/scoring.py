@@ -72,7 +72,7 @@ class LinearModel:
         return (
             df.withColumn(probabilities, self.probabilities())
             .withColumn("class_ids", first_argmax(probabilities))
-            .withColumn("classes", F.element_at(classes, F.col("class_ids") + 1))
+            .withColumn("classes", F.get(classes, F.col("class_ids")))
         )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.columns import class_id
+from verdant.functions.columns import canonical_label, class_id
 from verdant.operators import scaling
 from verdant.plans.common import Tables
 from verdant.tables import FEATURES, distinct_rows, training_rows
@@ -28,7 +28,7 @@ def label_index(spark: SparkSession, root: str) -> DataFrame:
         "seq",
         "species",
         ids.alias("class_id"),
-        F.element_at(vocab, ids + 1).alias("class_name"),
+        canonical_label("species", vocab).alias("class_name"),
     )
 
 
@@ -37,7 +37,7 @@ WITH production AS (
   SELECT * FROM model_registry WHERE stage = 'Production' ORDER BY version DESC, model_id DESC LIMIT 1
 ), m AS (
   SELECT l.seq, l.species,
-    list_position(list_transform(p.classes, c -> lower(c)),
+    list_position(list_transform(p.classes, lambda c: lower(c)),
                   lower(regexp_replace(l.species, '^\\s+|\\s+$', '', 'g'))) AS pos,
     p.classes
   FROM label_log l, production p
@@ -63,13 +63,13 @@ WITH production AS (
   SELECT * FROM model_registry WHERE stage = 'Production' ORDER BY version DESC, model_id DESC LIMIT 1
 ), m AS (
   SELECT l.seq,
-    list_position(list_transform(p.classes, c -> lower(c)),
+    list_position(list_transform(p.classes, lambda c: lower(c)),
                   lower(regexp_replace(l.species, '^\\s+|\\s+$', '', 'g'))) AS pos,
     len(p.classes) AS k
   FROM label_log l, production p
 )
 SELECT seq,
-  CASE WHEN pos > 0 THEN list_transform(range(1, k + 1), i -> CASE WHEN i = pos THEN 1.0 ELSE 0.0 END::DOUBLE) END AS one_hot
+  CASE WHEN pos > 0 THEN list_transform(range(1, k + 1), lambda i: CASE WHEN i = pos THEN 1.0 ELSE 0.0 END::DOUBLE) END AS one_hot
 FROM m
 """
 
