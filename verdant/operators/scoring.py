@@ -140,8 +140,8 @@ def score_with_estimator(df: DataFrame, estimator, features: tuple[str, ...]) ->
     classes = [str(c) for c in estimator.classes_]
 
     @F.pandas_udf("struct<probabilities:array<double>,classes:string>")
-    def _score(*cols: pd.Series) -> pd.DataFrame:
-        x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols])
+    def _score(cells: pd.DataFrame) -> pd.DataFrame:
+        x = cells.to_numpy(dtype="float64", na_value=np.nan)
         ok = ~np.isnan(x).any(axis=1)
         probs = np.full((len(x), len(classes)), np.nan)
         labels = np.empty(len(x), dtype=object)
@@ -157,7 +157,7 @@ def score_with_estimator(df: DataFrame, estimator, features: tuple[str, ...]) ->
 
     vocab = F.array(*[F.lit(c) for c in classes])
     return (
-        df.withColumn("_scored", _score(*[F.col(f).cast("double") for f in features]))
+        df.withColumn("_scored", _score(F.struct(*[F.col(f).cast("double") for f in features])))
         .withColumn("probabilities", F.col("_scored.probabilities"))
         .withColumn("classes", F.col("_scored.classes"))
         .withColumn("class_ids", (F.array_position(vocab, F.col("classes")) - 1).cast("int"))
