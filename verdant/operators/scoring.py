@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,9 +137,6 @@ def score_with_estimator(df: DataFrame, estimator, features: tuple[str, ...]) ->
     and called on Arrow batches.  Rows with a missing feature get null
     outputs.  Adds ``probabilities``, ``classes``, ``class_ids``.
     """
-    import numpy as np
-    import pandas as pd
-
     classes = [str(c) for c in estimator.classes_]
 
     @F.pandas_udf("struct<probabilities:array<double>,classes:string>")

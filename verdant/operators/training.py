@@ -8,9 +8,9 @@ sized numbers reach the driver.
 * ``fit_lda`` needs only per-class counts, sums and cross-product sums, which
   one grouped aggregation computes; the 4x4 algebra runs on the driver.
 * ``fit_mlp`` trains a one-hidden-layer ReLU network with full-batch Adam:
-  each epoch is one aggregation whose columns are the forward and backward
-  pass, so every partition sums its gradient and confusion counts in
-  generated code, and the driver applies the Adam step to the total.  Full-batch steps are what a cluster can run without one task
+  each epoch is one pass in which every partition computes its gradient sum
+  and confusion counts on Arrow batches with numpy, the vectors are tree-
+  reduced, and the driver applies the Adam step to the total.  Full-batch steps are what a cluster can run without one task
   seeing all the rows.
 """
 
@@ -250,65 +250,54 @@ class MLP:
 def _epoch_pass(data: DataFrame, theta: np.ndarray, d: int, h: int, k: int, features, split: str, label_id: str):
     """One distributed pass with the current weights ``theta``.
 
-    Returns the summed gradient of the cross-entropy over the train rows,
-    and per split the summed loss, row count and confusion counts.  The
-    forward and backward pass are column expressions, so the whole epoch is
-    one aggregation inside generated code, combined map-side per partition.
+    Every partition runs the forward and backward pass on its Arrow batches
+    and returns one vector: the gradient sum over its train rows, and per
+    split the loss sum, row count and confusion counts.  The vectors are
+    combined with a tree reduction, so the driver receives one vector.
     """
-    w1, b1, w2, b2 = _unpack(theta, d, h, k)
-    x = [F.col(f) for f in features]
-    y = F.col(label_id)
-
-    def lit(v):
-        return F.lit(float(v))
-
-    z1 = [lit(b1[j]) + sum((lit(w1[i, j]) * x[i] for i in range(d)), F.lit(0.0)) for j in range(h)]
-    stage1 = data.select(
-        *x, y.alias("_y"), F.col(split).alias("_s"), *[F.greatest(F.lit(0.0), z).alias(f"_a{j}") for j, z in enumerate(z1)],
-        *[(z > 0).alias(f"_on{j}") for j, z in enumerate(z1)],
-    )
-    a = [F.col(f"_a{j}") for j in range(h)]
-    logits = [lit(b2[c]) + sum((lit(w2[j, c]) * a[j] for j in range(h)), F.lit(0.0)) for c in range(k)]
-    top = F.greatest(*logits)
-    stage2 = stage1.select("*", *[(lg - top).alias(f"_l{c}") for c, lg in enumerate(logits)])
-    lse = F.log(sum((F.exp(F.col(f"_l{c}")) for c in range(k)), F.lit(0.0)))
-    stage3 = stage2.select(
-        "*",
-        *[F.exp(F.col(f"_l{c}") - lse).alias(f"_p{c}") for c in range(k)],
-        F.least(lse - F.get(F.array(*[F.col(f"_l{c}") for c in range(k)]), F.col("_y")), F.lit(-math.log(EPS))).alias(
-            "_loss"
-        ),
-    )
-    p = [F.col(f"_p{c}") for c in range(k)]
-    pred = F.array_position(F.array(*p), F.greatest(*p)) - 1
-    dz2 = [p[c] - (F.col("_y") == c).cast("double") for c in range(k)]
-    stage4 = stage3.select("*", *[dz.alias(f"_g{c}") for c, dz in enumerate(dz2)], pred.cast("int").alias("_pred"))
-    g = [F.col(f"_g{c}") for c in range(k)]
-    dz1 = [
-        F.when(F.col(f"_on{j}"), sum((g[c] * lit(w2[j, c]) for c in range(k)), F.lit(0.0))).otherwise(F.lit(0.0))
-        for j in range(h)
-    ]
-    stage5 = stage4.select("*", *[e.alias(f"_d{j}") for j, e in enumerate(dz1)])
-    dd = [F.col(f"_d{j}") for j in range(h)]
-    grads = (
-        [F.sum(x[i] * dd[j]) for i in range(d) for j in range(h)]
-        + [F.sum(dd[j]) for j in range(h)]
-        + [F.sum(a[j] * g[c]) for j in range(h) for c in range(k)]
-        + [F.sum(g[c]) for c in range(k)]
-    )
-    conf = [F.count_if((F.col("_y") == t) & (F.col("_pred") == q)) for t in range(k) for q in range(k)]
-    rows = stage5.groupBy("_s").agg(
-        F.array(*grads).alias("grad"), F.sum("_loss").alias("loss"), F.count(F.lit(1)).alias("n"), F.array(*conf).alias("conf")
-    ).collect()
-    by = {r["_s"]: r for r in rows}
-    grad = np.asarray(by["train"]["grad"], dtype="float64") if "train" in by else np.zeros(theta.size)
+    size = theta.size
+    splits = ("train", "test")
+    width = size + len(splits) * (2 + k * k)
+    cols = [*features, label_id, split]
+
+    def part(batches):
+        import pandas as pd
+
+        acc = np.zeros(width)
+        for b in batches:
+            if len(b) == 0:
+                continue
+            x = b[list(features)].to_numpy(dtype="float64")
+            y = b[label_id].to_numpy(dtype="int64")
+            s = b[split].to_numpy()
+            z1, a1, p = _forward(theta, x, d, h, k)
+            onehot = np.zeros((len(y), k))
+            onehot[np.arange(len(y)), y] = 1.0
+            tr = s == "train"
+            if tr.any():
+                _, _, w2, _ = _unpack(theta, d, h, k)
+                dz2 = p[tr] - onehot[tr]
+                dz1 = (dz2 @ w2.T) * (z1[tr] > 0)
+                acc[:size] += np.concatenate(
+                    [(x[tr].T @ dz1).ravel(), dz1.sum(axis=0), (a1[tr].T @ dz2).ravel(), dz2.sum(axis=0)]
+                )
+            loss = -np.log(np.clip(p[np.arange(len(y)), y], EPS, 1 - EPS))
+            pred = p.argmax(axis=1)
+            for si, name in enumerate(splits):
+                m = s == name
+                off = size + si * (2 + k * k)
+                acc[off] += loss[m].sum()
+                acc[off + 1] += m.sum()
+                np.add.at(acc, off + 2 + y[m] * k + pred[m], 1.0)
+        yield pd.DataFrame({"v": [acc.tolist()]})
+
+    vectors = data.select(*cols).mapInPandas(part, "v array<double>")
+    total = vectors.rdd.map(lambda r: np.asarray(r["v"], dtype="float64")).treeReduce(np.add, depth=2)
+    grad = total[:size]
     out = {}
-    for name in ("train", "test"):
-        r = by.get(name)
-        if r is None:
-            out[name] = (0.0, 0, np.zeros((k, k)))
-        else:
-            out[name] = (float(r["loss"]), int(r["n"]), np.asarray(r["conf"], dtype="float64").reshape(k, k))
+    for si, name in enumerate(splits):
+        off = size + si * (2 + k * k)
+        out[name] = (float(total[off]), int(total[off + 1]), total[off + 2 : off + 2 + k * k].reshape(k, k))
     return grad, out
 
 
