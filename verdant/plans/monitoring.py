@@ -58,9 +58,19 @@ def window_feature_distances(
     values gathered per window; the baseline may be any size and is
     histogrammed by grouped counts.
     """
+    base = drift.histograms(long_values(baseline, features), ["feature"], "p_hist")
+    return window_distances(windows, base, thresholds, features)
+
+
+def window_distances(
+    windows: DataFrame, base: DataFrame, thresholds: DataFrame, features: list[str] = NUMERIC
+) -> DataFrame:
+    """``window_feature_distances`` against a baseline already histogrammed.
+
+    ``base`` holds ``feature, p_hist``: one row per feature.
+    """
     vals = long_values(windows, features, ["window_id"])
     q = drift.small_group_histograms(vals, ["window_id", "feature"], "q_hist")
-    base = drift.histograms(long_values(baseline, features), ["feature"], "p_hist")
     prev = q.select(
         (F.col("window_id") + 1).alias("window_id"), "feature", F.col("q_hist").alias("prev_hist")
     )
@@ -165,27 +175,36 @@ def skew_windows(t: Tables, size: int = DATA_WINDOW, threshold: float = GATE) ->
     per_feature = window_feature_distances(windows, training_rows(t.label_log), th)
     skewed = summarise_windows(per_feature).where(~F.col("skew_ok")).select("window_id", "start_seq", "end_seq")
     rows = windows.join(skewed.select("window_id"), "window_id", "left_semi")
-    labels = t.labels().where(F.col("input_seq").isNotNull()).select(F.col("input_seq").alias("seq"), LABEL)
+    evaluated = evaluate_when_labelled(rows, t.labels(), t.linear_model(), threshold)
+    return skewed.join(evaluated, "window_id", "left").select(
+        "window_id", "start_seq", "end_seq", "n_labelled", "status", "n_rows", "macro_f1", "verdict"
+    )
+
+
+def evaluate_when_labelled(rows: DataFrame, label_log: DataFrame, model: LinearModel, threshold: float = GATE) -> DataFrame:
+    """Gate ``model`` on each window of ``rows`` whose inputs all have labels.
+
+    ``rows`` carry ``window_id, seq`` and the features; labels join by
+    ``input_seq = seq``.  Returns ``window_id, n_labelled, status, n_rows,
+    macro_f1, verdict``; windows still waiting for labels are ``pending``
+    with a null verdict.
+    """
+    labels = label_log.where(F.col("input_seq").isNotNull()).select(F.col("input_seq").alias("seq"), LABEL)
     labelled = rows.join(labels.select("seq").distinct().withColumn("_has", F.lit(1)), "seq", "left")
     readiness = labelled.groupBy("window_id").agg(
         F.count(F.lit(1)).alias("n_inputs"), F.count("_has").alias("n_labelled")
     )
     ready = readiness.where(F.col("n_inputs") == F.col("n_labelled")).select("window_id")
     eval_rows = rows.join(ready, "window_id", "left_semi").select("window_id", "seq", *FEATURES).join(labels, "seq")
-    gated = gate_rows(eval_rows, t.linear_model(), ["window_id"], threshold)
-    return (
-        skewed.join(readiness, "window_id", "left")
-        .join(gated, "window_id", "left")
-        .select(
-            "window_id",
-            "start_seq",
-            "end_seq",
-            "n_labelled",
-            F.when(F.col("n_inputs") == F.col("n_labelled"), F.lit("evaluated")).otherwise(F.lit("pending")).alias("status"),
-            "n_rows",
-            "macro_f1",
-            F.when(F.col("n_inputs") == F.col("n_labelled"), F.coalesce("verdict", F.lit("fail"))).alias("verdict"),
-        )
+    gated = gate_rows(eval_rows, model, ["window_id"], threshold)
+    done = F.col("n_inputs") == F.col("n_labelled")
+    return readiness.join(gated, "window_id", "left").select(
+        "window_id",
+        "n_labelled",
+        F.when(done, F.lit("evaluated")).otherwise(F.lit("pending")).alias("status"),
+        "n_rows",
+        "macro_f1",
+        F.when(done, F.coalesce("verdict", F.lit("fail"))).alias("verdict"),
     )
 
 
