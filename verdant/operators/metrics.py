@@ -108,7 +108,12 @@ def report(conf: DataFrame, by: list[str]) -> DataFrame:
 
 def macro_f1(usable: DataFrame, by: list[str]) -> DataFrame:
     """``by..., macro_f1, weighted_f1``: F1 averages over classes seen in the group."""
-    rep = report(confusion(usable, by), by)
+    return macro_f1_of(confusion(usable, by), by)
+
+
+def macro_f1_of(conf: DataFrame, by: list[str]) -> DataFrame:
+    """``macro_f1`` from a confusion frame."""
+    rep = report(conf, by)
     return (
         rep.where(F.col("class_id").isNull())
         .groupBy(*by)

@@ -25,6 +25,11 @@ from verdant.functions.columns import first_argmax, is_missing
 from verdant.operators.scaling import Scaler, from_statistics
 
 
+def _bind(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` computed once and bound to ``v`` (an array of doubles)."""
+    return F.aggregate(F.array(value), F.lit(None).cast("array<double>"), lambda _, v: body(v))
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Scaler plus class scores ``intercept + sum(weight * scaled feature)``."""
@@ -59,15 +64,33 @@ class LinearModel:
         return m
 
     def probabilities(self) -> Column:
-        """Max-shifted softmax of the class scores; null if a feature is missing."""
-        s = self.scores()
-        top = F.greatest(*s) if len(s) > 1 else s[0]
-        e = [F.exp(x - top) for x in s]
-        tot = e[0]
-        for x in e[1:]:
-            tot = tot + x
-        probs = F.array(*[x / tot for x in e])
-        return F.when(~self.any_missing(), probs)
+        """Max-shifted softmax of the class scores; null if a feature is missing.
+
+        The scaled features, the class scores and their exponentials are each
+        bound once to a lambda variable, so the expression grows with classes
+        times features only, however often later steps refer to the result.
+        """
+        scaled = F.array(*[self.scaler.column(f) for f in self.features])
+
+        def class_scores(x: Column) -> Column:
+            out = []
+            for k in range(len(self.classes)):
+                s = F.lit(self.intercepts[k])
+                for j in range(len(self.features)):
+                    s = s + F.lit(self.weights[k][j]) * x[j]
+                out.append(s)
+            return F.array(*out)
+
+        def softmax(s: Column) -> Column:
+            return _bind(
+                F.transform(s, lambda v: F.exp(v - F.array_max(s))),
+                lambda e: F.transform(e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda a, b: a + b)),
+            )
+
+        return _bind(
+            scaled,
+            lambda x: F.when(~F.exists(x, lambda v: v.isNull() | F.isnan(v)), _bind(class_scores(x), softmax)),
+        )
 
     def predict(self, df: DataFrame, probabilities: str = "probabilities") -> DataFrame:
         """Add ``probabilities``, ``class_ids`` and ``classes`` columns."""

@@ -20,6 +20,7 @@ from verdant.operators import drift, metrics
 from verdant.operators.profile import long_values
 from verdant.operators.scoring import LinearModel
 from verdant.plans.common import Tables
+from verdant.session import checkpointed
 from verdant.plans.logs import INPUT_ORDER, LABEL_ORDER, positioned
 from verdant.tables import FEATURES, LABEL, training_rows
 
@@ -132,8 +133,9 @@ def gate_rows(rows: DataFrame, model: LinearModel, by: list[str], threshold: flo
         .withColumnRenamed("class_ids", "pred_id")
         .where(F.col("pred_id").isNotNull() & F.col("label_id").isNotNull())
     )
-    n = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"))
-    f1 = metrics.macro_f1(scored, by)
+    conf = metrics.confusion(scored, by)
+    n = conf.groupBy(*by).agg(F.sum("count").cast("bigint").alias("n_rows"))
+    f1 = metrics.macro_f1_of(conf, by)
     return n.join(f1, by, "left").select(
         *by,
         "n_rows",
@@ -170,10 +172,15 @@ def skew_windows(t: Tables, size: int = DATA_WINDOW, threshold: float = GATE) ->
     the label(s) that arrived for it.
     """
     log = positioned(t.input_log, INPUT_ORDER)
-    windows = windowed(log, size)
+    # The windowed log feeds the distances, the skewed-window rows and the
+    # evaluation; a reliable checkpoint cuts its lineage so it is computed once.
+    windows = checkpointed(windowed(log, size).select("window_id", "start_seq", "end_seq", "seq", *FEATURES), t.spark)
     th = drift.thresholds(t.feature_schema, t.production_id())
     per_feature = window_feature_distances(windows, training_rows(t.label_log), th)
-    skewed = summarise_windows(per_feature).where(~F.col("skew_ok")).select("window_id", "start_seq", "end_seq")
+    # One row per skewed window, read three times below.
+    skewed = checkpointed(
+        summarise_windows(per_feature).where(~F.col("skew_ok")).select("window_id", "start_seq", "end_seq"), t.spark
+    )
     rows = windows.join(skewed.select("window_id"), "window_id", "left_semi")
     evaluated = evaluate_when_labelled(rows, t.labels(), t.linear_model(), threshold)
     return skewed.join(evaluated, "window_id", "left").select(
