@@ -107,7 +107,7 @@ def summarise_windows(per_feature: DataFrame) -> DataFrame:
     )
 
 
-def _data_windows(t: Tables, size: int) -> DataFrame:
+def data_window_distances(t: Tables, size: int) -> DataFrame:
     windows = windowed(positioned(t.input_log, INPUT_ORDER), size)
     th = drift.thresholds(t.feature_schema, t.production_id())
     return window_feature_distances(windows, training_rows(t.label_log), th)
@@ -115,7 +115,7 @@ def _data_windows(t: Tables, size: int) -> DataFrame:
 
 def window_data_monitor(spark: SparkSession, root: str, size: int = DATA_WINDOW) -> DataFrame:
     """Per complete window of ``size`` inputs: skew and drift flags and maxima."""
-    return summarise_windows(_data_windows(Tables(spark, root), size)).select(
+    return summarise_windows(data_window_distances(Tables(spark, root), size)).select(
         "window_id", "start_seq", "end_seq", "skew_ok", "drift_ok", "max_skew", "max_drift"
     )
 
