@@ -261,3 +261,41 @@ def split_dataset_io(spark: SparkSession, root: str, seed: int = 42, test_share:
     stores.write_split(split, folder)
     return stores.read_split(spark, folder, "test").select("seq", *FEATURES, LABEL)
 
+
+
+# Reference SQL for tests: the labelled table's features and label, unchanged.
+FEATURE_LABEL_PROJECT_SQL = """
+SELECT seq, sepal_length, sepal_width, petal_length, petal_width, species FROM label_log
+"""
+
+# Reference SQL for tests: positions 1001..3000 of the input log, replays once, in seq order.
+ROW_RANGE_SCAN_SQL = """
+WITH kept AS (SELECT DISTINCT * FROM input_log),
+numbered AS (SELECT row_number() OVER (ORDER BY seq, logged_at) AS pos, * FROM kept)
+SELECT pos, seq, logged_at, client_key, model_version,
+       sepal_length, sepal_width, petal_length, petal_width, tags
+FROM numbered WHERE pos BETWEEN 1001 AND 3000
+"""
+
+# Reference SQL for tests: complete windows of 3,000 label-log rows after the seed rows.
+COUNT_WINDOWS_SQL = """
+WITH kept AS (SELECT DISTINCT * FROM label_log),
+numbered AS (SELECT row_number() OVER (ORDER BY seq) AS pos, seq FROM kept),
+seed AS (SELECT count(*) AS n FROM kept WHERE input_seq IS NULL),
+windowed AS (
+  SELECT CAST((pos - seed.n - 1) // 3000 AS BIGINT) AS window_id, pos, seq
+  FROM numbered, seed WHERE pos > seed.n
+)
+SELECT window_id, min(pos) AS start_pos, max(pos) AS end_pos,
+       arg_min(seq, pos) AS start_seq, arg_max(seq, pos) AS end_seq, count(*) AS n_rows
+FROM windowed GROUP BY window_id HAVING count(*) = 3000
+"""
+
+# Reference SQL for tests: inputs left-joined to their labels by seq = input_seq.
+FEATURE_LABEL_JOIN_SQL = """
+WITH inputs AS (SELECT DISTINCT * FROM input_log),
+labels AS (SELECT DISTINCT * FROM label_log WHERE input_seq IS NOT NULL)
+SELECT i.seq, i.sepal_length, i.sepal_width, i.petal_length, i.petal_width,
+       l.species, l.seq AS label_seq
+FROM inputs i LEFT JOIN labels l ON l.input_seq = i.seq
+"""
