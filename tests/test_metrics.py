@@ -101,3 +101,23 @@ def test_unmatched_labels_are_dropped(spark):
     u = metrics.usable_rows(scored, registry).collect()
     assert [(r.label_id, r.pred_id) for r in u] == [(0, 0)]
     assert metrics.usable_rows(scored, registry).where(F.col("label_id") == 0).count() == 1
+
+
+def test_f1_summary_known_answer(usable):
+    r = metrics.f1_summary(usable, ["model_id"]).first()
+    assert r.n_rows == 6
+    assert r.macro_f1 == pytest.approx(0.722222, abs=1e-6)
+    assert r.weighted_f1 == pytest.approx(0.666667, abs=1e-6)
+
+
+def test_f1_summary_agrees_with_the_report(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    rows = [(int(g), int(t), int(p)) for g, t, p in zip(rng.integers(0, 4, 400), rng.integers(0, 3, 400), rng.integers(0, 4, 400))]
+    usable = spark.createDataFrame(rows, "g long, label_id int, pred_id int")
+    rep = metrics.report(metrics.confusion(usable, ["g"]), ["g"]).where(F.col("class_id").isNull()).collect()
+    expected = {(r.g, r.report_row): r.f1 for r in rep}
+    for r in metrics.f1_summary(usable, ["g"]).collect():
+        assert r.macro_f1 == pytest.approx(expected[(r.g, "macro avg")], abs=1e-12)
+        assert r.weighted_f1 == pytest.approx(expected[(r.g, "weighted avg")], abs=1e-12)

@@ -108,19 +108,45 @@ def report(conf: DataFrame, by: list[str]) -> DataFrame:
 
 def macro_f1(usable: DataFrame, by: list[str]) -> DataFrame:
     """``by..., macro_f1, weighted_f1``: F1 averages over classes seen in the group."""
-    return macro_f1_of(confusion(usable, by), by)
+    return f1_summary(usable, by).drop("n_rows")
 
 
-def macro_f1_of(conf: DataFrame, by: list[str]) -> DataFrame:
-    """``macro_f1`` from a confusion frame."""
-    rep = report(conf, by)
-    return (
-        rep.where(F.col("class_id").isNull())
-        .groupBy(*by)
-        .agg(
-            F.max(F.when(F.col("report_row") == "macro avg", F.col("f1"))).alias("macro_f1"),
-            F.max(F.when(F.col("report_row") == "weighted avg", F.col("f1"))).alias("weighted_f1"),
-        )
+def f1_summary(usable: DataFrame, by: list[str]) -> DataFrame:
+    """``by..., n_rows, macro_f1, weighted_f1`` in two small aggregations.
+
+    Each (true, predicted) count adds its rows to the support of the true
+    class and to the predictions of the predicted class; one grouped sum
+    then gives tp, support and predictions per class seen, and F1 follows
+    with the same arithmetic as the full report.
+    """
+    counts = usable.groupBy(*by, F.col("label_id").alias("_t"), F.col("pred_id").alias("_p")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    zero = F.lit(0).cast("bigint")
+    sides = counts.select(
+        *by,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("_t").alias("class_id"),
+                    F.col("_c").alias("support"),
+                    F.when(F.col("_t") == F.col("_p"), F.col("_c")).otherwise(zero).alias("tp"),
+                    zero.alias("predicted"),
+                ),
+                F.struct(F.col("_p").alias("class_id"), zero.alias("support"), zero.alias("tp"), F.col("_c").alias("predicted")),
+            )
+        ),
+    )
+    pc = sides.groupBy(*by, "class_id").agg(
+        F.sum("support").alias("support"), F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted")
+    )
+    p = _ratio(F.col("tp"), F.col("predicted"))
+    r = _ratio(F.col("tp"), F.col("support"))
+    f1 = pc.select(*by, "support", _ratio(2 * p * r, p + r).alias("f1"))
+    return f1.groupBy(*by).agg(
+        F.sum("support").cast("bigint").alias("n_rows"),
+        F.avg("f1").alias("macro_f1"),
+        _ratio(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("weighted_f1"),
     )
 
 

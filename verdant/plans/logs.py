@@ -36,8 +36,11 @@ def append_batches(df: DataFrame, folder: str, batch: str) -> DataFrame:
     ``df``: appending the same batch again leaves one copy.  Replayed rows
     inside a batch are collapsed before writing.
     """
+    # Rebalancing by batch gives each batch folder files of the advisory
+    # size: a day is not spread over every task, nor held in one task when large.
     (
         distinct_rows(df)
+        .hint("rebalance", batch)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch)

@@ -133,10 +133,7 @@ def gate_rows(rows: DataFrame, model: LinearModel, by: list[str], threshold: flo
         .withColumnRenamed("class_ids", "pred_id")
         .where(F.col("pred_id").isNotNull() & F.col("label_id").isNotNull())
     )
-    conf = metrics.confusion(scored, by)
-    n = conf.groupBy(*by).agg(F.sum("count").cast("bigint").alias("n_rows"))
-    f1 = metrics.macro_f1_of(conf, by)
-    return n.join(f1, by, "left").select(
+    return metrics.f1_summary(scored, by).select(
         *by,
         "n_rows",
         "macro_f1",

@@ -45,7 +45,7 @@ def serve_request_batches(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "serving")
     scored, bad = score_requests(distinct_rows(t.request_payloads), model)
     bad.write.parquet(f"{folder}/quarantine")
-    scored.write.partitionBy("model_version").parquet(f"{folder}/scored")
+    scored.hint("rebalance", "model_version").write.partitionBy("model_version").parquet(f"{folder}/scored")
     logged = spark.read.parquet(f"{folder}/scored")
     dense_positions(
         logged.select("received_at", "request_id", "pos", "client_key", "model_id", "model_version", *FEATURES),

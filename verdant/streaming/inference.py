@@ -51,6 +51,7 @@ def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
     """Replace the partition of ``batch_id`` under ``folder`` with ``df``."""
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
