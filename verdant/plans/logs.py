@@ -76,6 +76,16 @@ def positioned(df: DataFrame, order: list) -> DataFrame:
     return dense_positions(kept, _total_order(kept, order))
 
 
+def keyed_positions(log: DataFrame, columns: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Dense positions of a log in ``seq`` order, keeping ``seq`` and ``columns``.
+
+    Rows equal in ``seq`` are copies, so collapsing replays on this
+    projection numbers rows exactly as on whole rows, while the shuffle
+    carries only the columns the caller needs (not free-text notes).
+    """
+    return positioned(log.select("seq", *[c for c in columns if c != "seq"]), ["seq"])
+
+
 def count_windows_of(log: DataFrame, size: int, offset: int, pos: str = "pos") -> DataFrame:
     """Complete tumbling windows of ``size`` rows after ``offset`` rows.
 
@@ -99,7 +109,7 @@ def count_windows_of(log: DataFrame, size: int, offset: int, pos: str = "pos") -
 def count_windows(spark: SparkSession, root: str, size: int = 3000) -> DataFrame:
     """Windows of ``size`` label-log rows after the seed rows; the incomplete tail is held back."""
     t = Tables(spark, root)
-    log = positioned(t.label_log, LABEL_ORDER)
+    log = keyed_positions(t.label_log, ["input_seq"])
     offset = log.where(F.col("input_seq").isNull()).count()
     return count_windows_of(log, size, offset).select(
         "window_id", "start_pos", "end_pos", "start_seq", "end_seq", "n_rows"
@@ -137,7 +147,7 @@ def feature_label_join(spark: SparkSession, root: str) -> DataFrame:
 def delayed_label_join(spark: SparkSession, root: str, size: int = 1000, as_of: str | None = None) -> DataFrame:
     """Per window of ``size`` inputs, how many rows already have a label, and whether all do."""
     t = Tables(spark, root)
-    log = positioned(t.input_log, INPUT_ORDER).withColumn("window_id", F.floor((F.col("pos") - 1) / size).cast("bigint"))
+    log = keyed_positions(t.input_log).withColumn("window_id", F.floor((F.col("pos") - 1) / size).cast("bigint"))
     labels = t.labels().where(F.col("input_seq").isNotNull())
     if as_of is not None:
         labels = labels.where(F.col("labelled_at") <= F.lit(as_of).cast("timestamp_ntz"))

@@ -21,7 +21,7 @@ from verdant.operators.profile import long_values
 from verdant.operators.scoring import LinearModel
 from verdant.plans.common import Tables
 from verdant.session import checkpointed
-from verdant.plans.logs import INPUT_ORDER, LABEL_ORDER, positioned
+from verdant.plans.logs import keyed_positions
 from verdant.tables import FEATURES, LABEL, training_rows
 
 NUMERIC = list(FEATURES)
@@ -108,7 +108,7 @@ def summarise_windows(per_feature: DataFrame) -> DataFrame:
 
 
 def data_window_distances(t: Tables, size: int) -> DataFrame:
-    windows = windowed(positioned(t.input_log, INPUT_ORDER), size)
+    windows = windowed(keyed_positions(t.input_log, FEATURES), size)
     th = drift.thresholds(t.feature_schema, t.production_id())
     return window_feature_distances(windows, training_rows(t.label_log), th)
 
@@ -142,7 +142,7 @@ def gate_rows(rows: DataFrame, model: LinearModel, by: list[str], threshold: flo
 
 
 def performance_windows(t: Tables, size: int = PERFORMANCE_WINDOW, threshold: float = GATE) -> DataFrame:
-    log = positioned(t.label_log, LABEL_ORDER)
+    log = keyed_positions(t.label_log, ["input_seq", *FEATURES, LABEL])
     offset = log.where(F.col("input_seq").isNull()).count()
     windows = windowed(log, size, offset)
     gated = gate_rows(windows, t.linear_model(), ["window_id"], threshold)
@@ -168,7 +168,7 @@ def skew_windows(t: Tables, size: int = DATA_WINDOW, threshold: float = GATE) ->
     Each input row is evaluated with the features it was served with and
     the label(s) that arrived for it.
     """
-    log = positioned(t.input_log, INPUT_ORDER)
+    log = keyed_positions(t.input_log, FEATURES)
     # The windowed log feeds the distances, the skewed-window rows and the
     # evaluation; a reliable checkpoint cuts its lineage so it is computed once.
     windows = checkpointed(windowed(log, size).select("window_id", "start_seq", "end_seq", "seq", *FEATURES), t.spark)

@@ -38,7 +38,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df, spark: SparkSession):
-    """Cut lineage with a reliable checkpoint under the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/verdant/checkpoints")
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` as a Parquet table under the shared folder.
+
+    The table survives the loss of any executor (unlike a cached or local
+    checkpoint), and Parquet is columnar, so later steps read only the
+    columns they use.
+    """
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -87,7 +87,8 @@ class MonitorBatches:
         spark = batch.sparkSession
         log_folder = f"{self.out}/log"
         n_before, last_window, max_seq = self._committed(spark, batch_id)
-        rows = batch.dropDuplicates(["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+        # Rows equal in seq are copies; only seq and the features are kept.
+        rows = batch.select("seq", *FEATURES).dropDuplicates(["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
         if max_seq is not None:
             below = rows.where(F.col("seq") <= max_seq)
             low = below.agg(F.min("seq")).first()[0]
@@ -110,7 +111,8 @@ class MonitorBatches:
         log = spark.read.parquet(log_folder).where(F.col(BATCH) <= batch_id)
         results = self._windows(log, last_window, complete, drift.thresholds(t.feature_schema, production))
         write_batch_partition(results, f"{self.out}/windows", batch_id)
-        signals = self._signals(spark, log, results, t, batch_id)
+        written = spark.read.parquet(f"{self.out}/windows").where(F.col(BATCH) == batch_id)
+        signals = self._signals(spark, log, written, t, batch_id)
         write_batch_partition(signals, f"{self.out}/signals", batch_id)
         progress = spark.createDataFrame(
             [(n_total, max(last_window, complete), new_max)], "n_rows bigint, last_window bigint, max_seq bigint"
