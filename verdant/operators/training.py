@@ -289,10 +289,14 @@ def _epoch_pass(data: DataFrame, theta: np.ndarray, d: int, h: int, k: int, feat
                 acc[off] += loss[m].sum()
                 acc[off + 1] += m.sum()
                 np.add.at(acc, off + 2 + y[m] * k + pred[m], 1.0)
-        yield pd.DataFrame({"v": [acc.tolist()]})
-
-    vectors = data.select(*cols).mapInPandas(part, "v array<double>")
-    total = vectors.rdd.map(lambda r: np.asarray(r["v"], dtype="float64")).treeReduce(np.add, depth=2)
+        yield pd.DataFrame({"i": np.arange(width, dtype="int32"), "v": acc})
+
+    # Each partition emits its partial sums in long form; a grouped sum in
+    # the JVM combines them, and the driver receives one row per position.
+    partial = data.select(*cols).mapInPandas(part, "i int, v double")
+    total = np.zeros(width)
+    for r in partial.groupBy("i").agg(F.sum("v").alias("v")).collect():
+        total[r["i"]] = r["v"]
     grad = total[:size]
     out = {}
     for si, name in enumerate(splits):
