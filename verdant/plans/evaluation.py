@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from verdant.operators import metrics
 from verdant.operators.distances import linf_distance
 from verdant.plans.common import Tables
-from verdant.session import run_folder
+from verdant.session import checkpointed, run_folder
 from verdant.tables import distinct_rows
 
 BY = ["model_id"]
@@ -216,9 +216,10 @@ def metric_table(usable: DataFrame, registry: DataFrame, by: list[str], groups:
 def metric_suite(spark: SparkSession, root: str) -> DataFrame:
     """Named metrics per model as one long table; a failing metric yields null and its error."""
     t = Tables(spark, root)
-    scored = distinct_rows(t.scored_rows)
-    usable = metrics.usable_rows(scored, t.model_registry)
-    groups = scored.select("model_id").distinct()
+    groups = t.scored_rows.select("model_id").distinct()
+    # Usable rows feed every metric below; staging them once saves a
+    # deduplicating shuffle of the scored rows per metric.
+    usable = checkpointed(metrics.usable_rows(distinct_rows(t.scored_rows), t.model_registry), spark)
     return metric_table(usable, t.model_registry, BY, groups)
 
 
@@ -379,7 +380,7 @@ def model_analysis(spark: SparkSession, root: str) -> DataFrame:
     evaluation data is stored for later drift checks.
     """
     t = Tables(spark, root)
-    usable = _usable(t)
+    usable = checkpointed(_usable(t), spark)
     acc = metrics.accuracy(usable, BY)
     conf = metrics.confusion(usable, BY)
     kap = metrics.kappa(conf, BY)
