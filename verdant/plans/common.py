@@ -21,9 +21,16 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
 
-    def inputs(self) -> DataFrame:
-        """Serving inputs with replayed rows collapsed."""
-        return distinct_rows(self.input_log)
+    def inputs(self, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+        """Serving inputs with replayed rows collapsed.
+
+        With ``columns``, only ``seq`` and those columns are kept: rows equal
+        in ``seq`` are copies, so one row per ``seq`` is the same collapse
+        with a shuffle that leaves out the long free-text notes.
+        """
+        if columns is None:
+            return distinct_rows(self.input_log)
+        return self.input_log.select("seq", *[c for c in columns if c != "seq"]).dropDuplicates(["seq"])
 
     def labels(self) -> DataFrame:
         """Label log with replayed rows collapsed."""

@@ -137,7 +137,7 @@ def union_splits(train: DataFrame, test: DataFrame) -> DataFrame:
 def feature_label_join(spark: SparkSession, root: str) -> DataFrame:
     """Serving inputs left-joined to their labels by row identity (seq = input_seq)."""
     t = Tables(spark, root)
-    inputs = t.inputs().select("seq", *FEATURES)
+    inputs = t.inputs(FEATURES)
     labels = t.labels().where(F.col("input_seq").isNotNull()).select(
         F.col("input_seq").alias("seq"), LABEL, F.col("seq").alias("label_seq")
     )
