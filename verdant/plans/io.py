@@ -55,7 +55,7 @@ def model_bundle_io(spark: SparkSession, root: str, model_id: int | None = None)
     else:
         raise RuntimeError(f"saving over the existing bundle {path} was not refused")
     reloaded = stores.load_linear_bundle(spark, path)
-    out = predict_outputs_frame(t.inputs(), reloaded, ("classes", "probabilities"))
+    out = predict_outputs_frame(t.inputs(FEATURES), reloaded, ("classes", "probabilities"))
     return out.select("seq", F.col("classes").alias("predicted_class"), "probabilities")
 
 

@@ -48,13 +48,13 @@ def predict_outputs_frame(
 def predict_proba(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
     """K class probabilities per serving row from a stored linear model."""
     t = Tables(spark, root)
-    return predict_outputs_frame(t.inputs(), t.linear_model(model_id), ("probabilities",))
+    return predict_outputs_frame(t.inputs(FEATURES), t.linear_model(model_id), ("probabilities",))
 
 
 def predict_classes(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
     """Highest-probability class per serving row, first class winning ties."""
     t = Tables(spark, root)
-    out = predict_outputs_frame(t.inputs(), t.linear_model(model_id), ("classes",))
+    out = predict_outputs_frame(t.inputs(FEATURES), t.linear_model(model_id), ("classes",))
     return out.withColumnRenamed("classes", "predicted_class")
 
 
@@ -63,7 +63,7 @@ def predict_outputs(
 ) -> DataFrame:
     """All prediction outputs per serving row, or the requested subset."""
     t = Tables(spark, root)
-    return predict_outputs_frame(t.inputs(), t.linear_model(model_id), keys)
+    return predict_outputs_frame(t.inputs(FEATURES), t.linear_model(model_id), keys)
 
 
 _SRC_INPUTS = "src AS (SELECT seq AS src_id, * FROM (SELECT DISTINCT * FROM input_log))"
