@@ -60,13 +60,14 @@ def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def earlier_batches(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before ``batch_id``; empty before the first write."""
-    try:
-        return spark.read.parquet(folder).where(F.col(BATCH) < batch_id)
-    except Exception as err:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    """Rows of ``schema`` written by batches before ``batch_id``; empty before the first write.
+
+    Appending an empty frame creates the folder on first use and changes
+    nothing afterwards, so the read never depends on whether a batch has
+    written yet.
+    """
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(BATCH).parquet(folder)
+    return spark.read.schema(schema).parquet(folder).where(F.col(BATCH) < batch_id)
 
 
 class InferenceBatches:
