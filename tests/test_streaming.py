@@ -18,7 +18,7 @@ from verdant.plans import monitoring
 from verdant.plans.common import Tables
 from verdant.plans.serving import OUTPUT_COLUMNS, score_requests
 from verdant.streaming import inference, monitor
-from verdant.tables import distinct_rows
+from verdant.tables import distinct_rows, training_rows
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +112,26 @@ def test_stream_monitor_equals_batch_windows(spark, root):
     assert rounded(got).exceptAll(rounded(expected)).count() == 0
     signals = monitor.retrain_signals(spark, f"{work}/out")
     assert set(r.status for r in signals.collect()) <= {"evaluated", "pending"}
+
+
+def test_monitor_sets_aside_late_rows_and_drops_replays(spark, root):
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    log = spark.read.parquet(os.path.join(root, "input_log.parquet")).dropDuplicates(["seq"])
+    ordered = log.orderBy("seq").limit(700).collect()
+    schema = log.schema
+    first = spark.createDataFrame(ordered[1:600], schema)
+    # Made-up arrival for the test: a replay of a committed row, and the
+    # lowest row arriving only after higher ones were committed.
+    second = spark.createDataFrame([ordered[10], ordered[0], *ordered[600:700]], schema)
+    t = Tables(spark, root)
+    base = monitor.baseline_histograms(spark, training_rows(t.label_log))
+    handler = monitor.MonitorBatches(root, f"{work}/out", base, size=200)
+    handler(first, 0)
+    handler(second, 1)
+    late = spark.read.parquet(f"{work}/out/late").collect()
+    assert [r.seq for r in late] == [ordered[0].seq]
+    positions = spark.read.parquet(f"{work}/out/log")
+    assert positions.count() == 699
+    assert positions.select("seq").distinct().count() == 699
+    windows = monitor.window_results(spark, f"{work}/out").select("window_id").distinct().count()
+    assert windows == 3
