@@ -101,7 +101,8 @@ class MonitorBatches:
         numbered = dense_positions(rows, ["seq"]).withColumn("pos", F.col("pos") + F.lit(n_before))
         numbered = numbered.withColumn("window_id", F.floor((F.col("pos") - 1) / self.size).cast("bigint"))
         write_batch_partition(numbered, log_folder, batch_id)
-        added = numbered.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("m")).first()
+        written = spark.read.parquet(log_folder).where(F.col(BATCH) == batch_id)
+        added = written.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("m")).first()
         n_total = n_before + int(added["n"])
         new_max = added["m"] if added["m"] is not None else max_seq
         complete = n_total // self.size - 1
