@@ -44,26 +44,36 @@ def folded_before(values: Column, merge: Callable[[Column, Column], Column]) ->
     return let(values, of)
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """All matches of ``pattern``: an array of ``start`` (code points from 0), ``end`` and ``found``.
 
-    The pattern must not match the empty string.  A null text gives null.
+    With ``context`` also ``before`` and ``after``, up to so many characters
+    between a match and its neighbours.  The pattern must not match the empty
+    string.  A null text gives null.
     """
 
-    def placed(found: Column, ends: Column) -> Column:
-        return F.transform(
-            found,
-            lambda match, i: F.struct(
-                (F.get(ends, i + 1) - F.char_length(match)).alias("start"), F.get(ends, i + 1).alias("end"), match.alias("found")
-            ),
-        )
-
     def of(found: Column) -> Column:
         # The text between the matches says where each one starts.
-        gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.char_length(gap).cast("long"))
-        steps = F.zip_with(gaps, found, lambda gap, match: gap + F.coalesce(F.char_length(match), F.lit(0)))
-        return F.when(F.size(found) > 0, let(folded_before(steps, lambda a, b: a + b), lambda ends: placed(found, ends)))
+        return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), lambda gaps: placed(found, gaps)))
+
+    def placed(found: Column, gaps: Column) -> Column:
+        lengths = F.transform(gaps, lambda gap: F.char_length(gap).cast("long"))
+        steps = F.zip_with(lengths, found, lambda gap, match: gap + F.coalesce(F.char_length(match), F.lit(0)))
+
+        def around(i: Column) -> list[Column]:
+            size = F.lit(context)
+            return [F.right(F.get(gaps, i), size).alias("before"), F.left(F.get(gaps, i + 1), size).alias("after")] if context else []
+
+        def at(ends: Column) -> Column:
+            return F.transform(
+                found,
+                lambda match, i: F.struct(
+                    (F.get(ends, i + 1) - F.char_length(match)).alias("start"), F.get(ends, i + 1).alias("end"), match.alias("found"), *around(i)
+                ),
+            )
+
+        return let(folded_before(steps, lambda a, b: a + b), at)
 
-    none = F.array().cast("array<struct<start:bigint,end:bigint,found:string>>")
+    none = F.array().cast("array<struct<start:bigint,end:bigint,found:string%s>>" % (",before:string,after:string" if context else ""))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return F.when(text.isNotNull(), F.coalesce(let(found, of), none))
