@@ -56,6 +56,7 @@ _TAG = re.compile(
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_CUT_TAG = re.compile(r"<[a-zA-Z/!?]")
 _WORD = re.compile(r"\w+")
 
 
@@ -94,6 +95,9 @@ def _place(name: str, attributes: str, around: str) -> str:
 
 def split_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with white space and character references resolved."""
+    # A tag that the end of the page cuts off is no text, and looking for its end from every "<" would take long.
+    whole = page.rfind(">") + 1
+    page = page[:whole] + _CUT_TAG.split(page[whole:], maxsplit=1)[0]
     blocks, open_elements, links, at = [Block("page")], [("", "page")], 0, 0
 
     def add(text: str) -> None:
@@ -121,8 +125,8 @@ def split_blocks(page: str) -> list[Block]:
                     del open_elements[i:]
                     break
         elif name in RAW:
-            end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
             if not tag[3].endswith("/"):
+                end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)
         elif name not in VOID:
             if name == "a":

@@ -80,7 +80,7 @@ def approximate_top_k(
     """
     vectors = usable_vectors(spark, table, key, vector, zero=False)
     drawn = vectors.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(pivots).collect()
-    chosen = np.array([row["vector"] for row in drawn], np.float64).reshape(len(drawn), -1)
+    chosen = np.array([row["vector"] for row in drawn], np.float64)
     return search(vectors, is_query, nearest_by_permutation(k, chosen, length, share), k)
 
 

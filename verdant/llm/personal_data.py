@@ -183,7 +183,7 @@ def fit_span_classifier(spark: SparkSession, candidates: DataFrame) -> list[floa
         for side in (0, 1)
     ]
     table = spark.createDataFrame(rows, ", ".join(f"{k} int" for k in keys) + ", label double, weight double")
-    table = table.withColumn("features", array_to_vector(F.array(*_features(F.struct(*keys)))))
+    table = table.coalesce(1).withColumn("features", array_to_vector(F.array(*_features(F.struct(*keys)))))
     model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50).fit(table)
     return [*map(float, model.coefficients), float(model.intercept)]
 

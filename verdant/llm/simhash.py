@@ -16,7 +16,8 @@ on all their 64 bits.  No link can be missed.
 Equal fingerprints are one row before any of this, so exact copies cost
 nothing.  Where thousands of different fingerprints crowd around one anchor,
 they are split into blocks that are compared pairwise in separate tasks.  Each
-anchor reports a spanning forest of its links, not all pairs.
+anchor links a connected set to its smallest member and does not report all
+pairs.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int, text: str = "text", n
 
 def _segments(max_distance: int) -> list[tuple[int, int]]:
     """Bit ranges, one of which holds at most one of ``max_distance`` differing bits."""
-    count = max_distance // 2 + 1
+    count = max(2, max_distance // 2 + 1)
     cuts = [64 * i // count for i in range(count + 1)]
     return list(zip(cuts, cuts[1:]))
 
@@ -117,18 +118,24 @@ def anchors_of(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray,
 
 
 def _forest(points: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
-    """Links that join whatever ``points`` are connected by steps of ``max_distance`` bits."""
+    """Links that join whatever ``points`` are connected by steps of ``max_distance`` bits.
+
+    Each connected set is linked to its smallest member, which spares the
+    search for components most of its rounds.
+    """
     left, links = points, []
     while len(left):
-        queue, left = [left[0]], left[1:]
+        group, queue, left = [left[0]], [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
             near = np.bitwise_count(left ^ at) <= max_distance
             if near.any():
-                found = left[near]
+                found = list(left[near])
                 left = left[~near]
-                links += [(at, x) for x in found]
-                queue += list(found)
+                group += found
+                queue += found
+        least = min(group, key=lambda x: x.astype(np.int64))
+        links += [(least, x) for x in group if x != least]
     return links
 
 
