@@ -161,14 +161,14 @@ def _features(candidate: Column) -> list[Column]:
     ]
 
 
-def fit_span_classifier(spark: SparkSession, candidates: DataFrame) -> list[float]:
+def fit_span_classifier(spark: SparkSession, candidates: DataFrame, column: str = "candidates") -> list[float]:
     """Weights of the span classifier, the constant last, from the ``candidates`` of all texts.
 
     Candidates are counted by kind, votes and length class: a few hundred
     different ones at most, whatever the number of texts.
     """
     keys = ["kind", *VOTERS, "length"]
-    counted = candidates.select(F.explode("candidates").alias("c")).groupBy(*(F.col(f"c.{k}") for k in keys)).count().collect()
+    counted = candidates.select(F.explode(column).alias("c")).groupBy(*(F.col(f"c.{k}") for k in keys)).count().collect()
     patterns: dict[tuple[int, ...], int] = {}
     for row in counted:
         pattern = tuple(row[k] for k in keys[:-1])
@@ -188,14 +188,14 @@ def fit_span_classifier(spark: SparkSession, candidates: DataFrame) -> list[floa
     return [*map(float, model.coefficients), float(model.intercept)]
 
 
-def with_personal_data(candidates: DataFrame, weights: list[float], name: str = "spans") -> DataFrame:
-    """Replace ``candidates`` by the spans that count: all strict ones, and others that the classifier accepts."""
+def with_personal_data(candidates: DataFrame, weights: list[float], name: str = "spans", column: str = "candidates") -> DataFrame:
+    """Replace the candidates in ``column`` by the spans that count: all strict ones, and others that the classifier accepts."""
 
     def accepted(c: Column) -> Column:
         return (c["kind"] < KINDS.index("number")) | (sum((w * x for w, x in zip(weights, _features(c))), F.lit(weights[-1])) > 0)
 
-    spans = F.transform(F.filter("candidates", accepted), lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
-    return candidates.withColumn(name, spans).drop("candidates")
+    spans = F.transform(F.filter(column, accepted), lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
+    return candidates.withColumn(name, spans).drop(column)
 
 
 def redact(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -204,8 +204,8 @@ def redact(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFram
     Of overlapping spans the text of all is removed, and each leaves its mark.
     Texts without personal data stay as they are, null ones too.
     """
-    weights = fit_span_classifier(spark, with_candidates(docs.select(text), text))
-    found = with_personal_data(with_candidates(docs, text), weights, "_spans")
+    candidates = with_candidates(docs, text, "_candidates")
+    found = with_personal_data(candidates, fit_span_classifier(spark, candidates, "_candidates"), "_spans", "_candidates")
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
 
     def cut(spans: Column, done: Column) -> Column:
