@@ -19,6 +19,8 @@ from verdant.session import run_folder
 from verdant.sources import stores
 from verdant.tables import FEATURES, LABEL, distinct_rows
 
+#: Partition column of an ingested log.
+INGEST_BATCH = "ingest_batch"
 INPUT_ORDER = ["seq", "logged_at", "client_key"]
 # Ascending order puts nulls first, as the label log wants for species.
 LABEL_ORDER = ["seq", "labelled_at", "species"]
@@ -29,45 +31,38 @@ def _total_order(df: DataFrame, leading: list[str]) -> list[str]:
     return [*leading, *[c for c in df.columns if c not in leading]]
 
 
-def append_batches(df: DataFrame, folder: str, batch: str) -> DataFrame:
-    """Write rows into ``folder`` partitioned by ``batch`` and read the whole log back.
+def append_batch(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write ``df`` as ingest batch ``batch_id`` of the log in ``folder`` and read the whole log back.
 
-    Dynamic partition overwrite replaces exactly the batches present in
-    ``df``: appending the same batch again leaves one copy.  Replayed rows
-    inside a batch are collapsed before writing.
+    Each batch is a partition of its own: appending a batch again replaces its
+    rows and leaves all other batches as they are.  Replayed rows inside a
+    batch are collapsed before writing.
     """
-    # Rebalancing by batch gives each batch folder files of the advisory
-    # size: a day is not spread over every task, nor held in one task when large.
     (
         distinct_rows(df)
-        .hint("rebalance", batch)
+        .withColumn(INGEST_BATCH, F.lit(batch_id).cast("bigint"))
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch)
+        .partitionBy(INGEST_BATCH)
         .parquet(folder)
     )
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
 
 
-def ingest_log(df: DataFrame, folder: str, batch_col, order: list, batch: str = "ingest_date") -> DataFrame:
-    """Append a log in batches, collapse replays and number rows in arrival order."""
-    log = append_batches(df.withColumn(batch, batch_col), folder, batch).drop(batch)
-    kept = distinct_rows(log)
-    return dense_positions(kept, _total_order(kept, order))
+def ingest_log(df: DataFrame, folder: str, batch_id: int, order: list[str]) -> DataFrame:
+    """Append one batch to a log, collapse replays across batches and number all rows in arrival order."""
+    return positioned(append_batch(df, folder, batch_id), order)
 
 
 def input_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Serving inputs appended per logging day, replays collapsed, with dense positions."""
-    t = Tables(spark, root)
-    folder = run_folder(spark, "input_log")
-    return ingest_log(t.input_log, folder, F.to_date("logged_at"), INPUT_ORDER)
+    """Serving inputs appended to a new log, replays collapsed, with dense positions."""
+    return ingest_log(Tables(spark, root).input_log, run_folder(spark, "input_log"), 0, INPUT_ORDER)
 
 
 def label_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Labels appended per arrival day without cleaning; only exact replays collapse."""
-    t = Tables(spark, root)
-    folder = run_folder(spark, "label_log")
-    return ingest_log(t.label_log, folder, F.to_date("labelled_at"), LABEL_ORDER)
+    """Labels appended to a new log without cleaning; only exact replays collapse."""
+    return ingest_log(Tables(spark, root).label_log, run_folder(spark, "label_log"), 0, LABEL_ORDER)
 
 
 def positioned(df: DataFrame, order: list) -> DataFrame:
