@@ -37,7 +37,14 @@ def test_unparseable_bodies_are_quarantined(spark):
     bodies = ['{"columns": ["a", "b"], "data": [[1, 2]', '{"index": [0]}', "not json"]
     rows, bad = request_rows(payloads(spark, bodies), FEATURES)
     assert rows.count() == 0
-    assert sorted(r.request_id for r in bad.collect()) == [0, 1, 2]
+    assert {r.request_id: r.reason for r in bad.collect()} == {0: "invalid_json", 1: "missing_columns", 2: "invalid_json"}
+
+
+def test_text_after_a_body_and_white_space_around_numbers(spark):
+    good = '{"columns": ["a"], "index": [0], "data": [["\\t3.5\\u00a0"]]}'
+    rows, bad = request_rows(payloads(spark, [good + " \n", good + " x", good + "]", f"{good}, {good}"]), ("a",))
+    assert [(r.request_id, r.a) for r in rows.collect()] == [(0, 3.5)]
+    assert {r.request_id: r.reason for r in bad.collect()} == dict.fromkeys((1, 2, 3), "invalid_json")
 
 
 def write(folder, name, text):

@@ -11,14 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdant.functions.columns import trim_unicode
+
 BODY_SCHEMA = "struct<columns: array<string>, index: array<bigint>, data: array<array<string>>>"
 
 
 def parse_bodies(payloads: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_parsed`` and ``reason`` (null for usable bodies)."""
+    """Add ``_parsed`` and ``reason`` (null for usable bodies).
+
+    ``from_json`` turns a cut-off body into nulls and ignores text after the
+    object.  Set into an array before one more element, a valid body makes
+    exactly two.
+    """
+    text = F.regexp_replace(body, r"\s+$", "")
+    whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False)) & text.endswith("}")
     parsed = payloads.withColumn("_parsed", F.from_json(F.col(body), BODY_SCHEMA, {"mode": "PERMISSIVE"}))
     reason = (
-        F.when(F.col("_parsed").isNull(), F.lit("invalid_json"))
+        F.when(~whole | F.col("_parsed").isNull(), F.lit("invalid_json"))
         .when(F.col("_parsed.columns").isNull(), F.lit("missing_columns"))
         .when(F.col("_parsed.data").isNull(), F.lit("missing_data"))
     )
@@ -26,7 +35,7 @@ def parse_bodies(payloads: DataFrame, body: str = "body") -> DataFrame:
 
 
 def _number(cell):
-    t = F.trim(cell)
+    t = trim_unicode(cell)
     return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.cast("double"))
 
 
