@@ -74,13 +74,20 @@ def _brute_roc(rows, c):
     return pts
 
 
-def test_roc_curve_ends(usable):
+def _without_middles(points):
+    """Drop points inside a vertical or horizontal run."""
+    kept = points[:1]
+    for before, at, after in zip(points, points[1:], points[2:]):
+        if not any(before[k] == at[k] == after[k] for k in (0, 1)):
+            kept.append(at)
+    return [*kept, points[-1]]
+
+
+def test_roc_curve_points(usable):
     curve = metrics.roc_curve(usable, ["model_id"]).orderBy("class_id", "point").collect()
     for c in range(3):
         pts = [(r.fpr, r.tpr) for r in curve if r.class_id == c]
-        full = _brute_roc(ROWS, c)
-        assert pts[0] == (0.0, 0.0) and pts[-1] == pytest.approx((1.0, 1.0))
-        assert set(pts) <= set(full)
+        assert pts == _without_middles(_brute_roc(ROWS, c))
 
 
 def test_pr_curve(usable):

@@ -305,6 +305,8 @@ def roc_curve(usable: DataFrame, by: list[str]) -> DataFrame:
     prev = pts.select(*keys, (F.col("i") + 1).alias("i"), F.col("tp").alias("tp0"), F.col("fp").alias("fp0"))
     nxt = pts.select(*keys, (F.col("i") - 1).alias("i"), F.col("tp").alias("tp2"), F.col("fp").alias("fp2"))
     j = pts.join(prev, [*keys, "i"], "left").join(nxt, [*keys, "i"], "left")
+    # The highest threshold follows the origin.
+    j = j.withColumns({c: F.when(F.col("i") == 0, F.lit(0)).otherwise(F.col(c)) for c in ("tp0", "fp0")})
     vertical = (F.col("fp0") == F.col("fp")) & (F.col("fp") == F.col("fp2"))
     horizontal = (F.col("tp0") == F.col("tp")) & (F.col("tp") == F.col("tp2"))
     kept = j.where(~F.coalesce(vertical | horizontal, F.lit(False))).withColumn("one", F.lit(1))
