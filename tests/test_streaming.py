@@ -114,6 +114,19 @@ def test_stream_monitor_equals_batch_windows(spark, root):
     assert set(r.status for r in signals.collect()) <= {"evaluated", "pending"}
 
 
+def test_monitor_starts_before_a_window_is_complete(spark, root):
+    work = tempfile.mkdtemp(prefix="stream-short-")
+    log = spark.read.parquet(os.path.join(root, "input_log.parquet")).dropDuplicates(["seq"])
+    rows = log.orderBy("seq").limit(250).collect()
+    base = monitor.baseline_histograms(spark, training_rows(Tables(spark, root).label_log))
+    handler = monitor.MonitorBatches(root, f"{work}/out", base, size=200)
+    handler(spark.createDataFrame(rows[:1], log.schema), 0)
+    assert monitor.window_results(spark, f"{work}/out").count() == 0
+    handler(spark.createDataFrame(rows[1:], log.schema), 1)
+    found = monitor.window_results(spark, f"{work}/out").select("window_id", "start_seq", "end_seq").distinct().collect()
+    assert [tuple(r) for r in found] == [(0, rows[0].seq, rows[199].seq)]
+
+
 def test_monitor_sets_aside_late_rows_and_drops_replays(spark, root):
     work = tempfile.mkdtemp(prefix="stream-late-")
     log = spark.read.parquet(os.path.join(root, "input_log.parquet")).dropDuplicates(["seq"])

@@ -48,6 +48,11 @@ SIGNAL_SCHEMA = (
     "window_id bigint, n_labelled bigint, status string, n_rows bigint, macro_f1 double, "
     "verdict string, retrain boolean, batch_id bigint"
 )
+LOG_SCHEMA = f"seq bigint, {', '.join(f'{f} double' for f in FEATURES)}, pos bigint, window_id bigint, batch_id bigint"
+RESULT_SCHEMA = (
+    "window_id bigint, feature string, start_seq bigint, end_seq bigint, skew double, drift double, "
+    "skew_anomaly boolean, drift_anomaly boolean, batch_id bigint"
+)
 RESULT_COLUMNS = ("window_id", "feature", "start_seq", "end_seq", "skew", "drift", "skew_anomaly", "drift_anomaly")
 
 
@@ -101,7 +106,8 @@ class MonitorBatches:
         numbered = dense_positions(rows, ["seq"]).withColumn("pos", F.col("pos") + F.lit(n_before))
         numbered = numbered.withColumn("window_id", F.floor((F.col("pos") - 1) / self.size).cast("bigint"))
         write_batch_partition(numbered, log_folder, batch_id)
-        written = spark.read.parquet(log_folder).where(F.col(BATCH) == batch_id)
+        log = earlier_batches(spark, log_folder, batch_id + 1, LOG_SCHEMA)
+        written = log.where(F.col(BATCH) == batch_id)
         added = written.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("m")).first()
         n_total = n_before + int(added["n"])
         new_max = added["m"] if added["m"] is not None else max_seq
@@ -109,10 +115,9 @@ class MonitorBatches:
 
         t = Tables(spark, self.root)
         production = t.production_id()
-        log = spark.read.parquet(log_folder).where(F.col(BATCH) <= batch_id)
         results = self._windows(log, last_window, complete, drift.thresholds(t.feature_schema, production))
         write_batch_partition(results, f"{self.out}/windows", batch_id)
-        written = spark.read.parquet(f"{self.out}/windows").where(F.col(BATCH) == batch_id)
+        written = earlier_batches(spark, f"{self.out}/windows", batch_id + 1, RESULT_SCHEMA).where(F.col(BATCH) == batch_id)
         signals = self._signals(spark, log, written, t, batch_id)
         write_batch_partition(signals, f"{self.out}/signals", batch_id)
         progress = spark.createDataFrame(
@@ -167,13 +172,13 @@ def start_monitor_stream(
 
 def window_results(spark: SparkSession, out: str) -> DataFrame:
     """Per window and feature results of every committed batch."""
-    return spark.read.parquet(f"{out}/windows").select(*RESULT_COLUMNS)
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/windows").select(*RESULT_COLUMNS)
 
 
 def retrain_signals(spark: SparkSession, out: str) -> DataFrame:
     """Latest evaluation of each skew-triggered window, with its retrain flag."""
     return (
-        spark.read.parquet(f"{out}/signals")
+        spark.read.schema(SIGNAL_SCHEMA).parquet(f"{out}/signals")
         .groupBy("window_id")
         .agg(F.max_by(F.struct("status", "macro_f1", "verdict", "retrain"), F.col(BATCH)).alias("s"))
         .select("window_id", "s.*")
