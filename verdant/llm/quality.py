@@ -123,19 +123,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, max_b
     """Train on labelled documents that are not held out.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are left
-    out).  At most ``max_rows`` of them are used, drawn by a hash of their key,
-    none longer than ``max_bytes``: this bounds what reaches the driver.
-    Without any labelled row the network stays as initialised.
+    out).  At most ``max_rows`` of them are used, drawn by a hash of their key;
+    texts longer than ``max_bytes`` are left out.  This bounds what reaches the
+    driver.  Keys are drawn before any text is read, so texts are not shuffled.
+    Of documents that share a key the smallest text counts.  Without any
+    labelled row the network stays as initialised.
     """
-    known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1) & ~is_held_out(F.col("doc_id"))).distinct()
+    usable = F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id"))
+    order = ["_draw", "doc_id", "quality"]
+    known = labels.where(usable).select(F.xxhash64("doc_id").alias("_draw"), "doc_id", "quality").distinct()
     rows = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .where(F.octet_length("text") <= max_bytes)
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "text")
-        .limit(max_rows)
+        .join(F.broadcast(known.orderBy(*order).limit(max_rows)), "doc_id")
+        .groupBy(*order)
+        .agg(F.min("text").alias("text"))
         .collect()
     )
+    rows.sort(key=lambda r: [r[c] for c in order])
     return train([r["text"].encode("utf-8", "replace") for r in rows], [r["quality"] for r in rows])
 
 
