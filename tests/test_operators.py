@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from verdant.functions.ordering import dense_positions, flag_smallest
+from verdant.functions.ordering import dense_positions, flag_smallest, prefix_sums, value_ranks
 from verdant.operators import distances, drift, scaling, training
 from verdant.operators.profile import equal_width_histogram, long_values, numeric_summary
 from verdant.operators.scaling import from_statistics
@@ -106,6 +106,28 @@ def test_min_max_and_standard_scalers(spark):
     assert got == pytest.approx([-1.224745, 0.0, 1.224745], abs=1e-6)
 
 
+def test_clipped_scaler_ignores_impossible_values(spark):
+    rows = [(float(x),) for x in range(1000)] + [(-1e6,), (1e6,)]
+    scaler = scaling.fit(spark.createDataFrame(rows, "x double"), ("x",), "clipped-min-max")
+    odd = spark.createDataFrame([(-1e6,), (500.0,), (1e6,), (None,), (float("nan"),)], "x double")
+    got = [r.x for r in scaler.transform(odd).collect()]
+    assert got[0] == 0.0 and got[2] == 1.0 and got[3] is None and math.isnan(got[4])
+    assert got[1] == pytest.approx(0.5, abs=0.01)
+
+
+@pytest.mark.parametrize("rows_per_range", [7, 90, 10_000])
+def test_ranks_and_prefix_sums_at_several_range_sizes(spark, rows_per_range):
+    rng = np.random.default_rng(5)
+    rows = [(int(g), int(v)) for g, v in rng.integers(0, [3, 80], (600, 2))]
+    df = spark.createDataFrame(rows, "g long, v long")
+    for r in value_ranks(df, ["g"], "v", rows_per_range).collect():
+        own = [v for g, v in rows if g == r.g]
+        assert (r.cnt, r.below, r.n) == (own.count(r.v), sum(v < r.v for v in own), len(own))
+    counts = df.groupBy("g", "v").count()
+    for r in prefix_sums(counts, ["g"], "v", ["count"], descending=True, rows_per_range=rows_per_range).collect():
+        assert r.count_before == sum(g == r.g and v > r.v for g, v in rows)
+
+
 def test_dense_positions_across_ranges(spark):
     rng = np.random.default_rng(11)
     keys = rng.integers(0, 1000, 3000)
@@ -117,7 +139,7 @@ def test_dense_positions_across_ranges(spark):
 
 def test_flag_smallest_is_exact(spark):
     df = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1000)], "i long, key long")
-    flagged = flag_smallest(df, "key", 37, flag="sel", exact_limit=10)
+    flagged = flag_smallest(df, "key", 37, flag="sel")
     picked = sorted(r.key for r in flagged.where("sel").collect())
     assert picked == sorted((i * 7919) % 1000 for i in range(1000))[:37]
 

@@ -1,11 +1,17 @@
 """Fitted models against direct NumPy solutions of the same objectives, on
 rows built here."""
 
+import glob
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from verdant.operators import training
+from verdant.plans import lifecycle
+from verdant.plans.common import Tables
+from verdant.session import work_root
+from verdant.sources import stores
 
 FEATURES = ("a", "b")
 CLASSES = ["x", "y", "z"]
@@ -79,3 +85,25 @@ def test_network_learns_separable_classes(spark, rows):
     assert len(history) == 2 * 61
     losses = [h["loss_sum"] / h["n_rows"] for h in history if h["split"] == "train"]
     assert losses[-1] < losses[0]
+
+
+def test_published_model_is_accurate_and_can_be_loaded(spark, data_dir):
+    """Both linear candidates learn in spite of impossible values; the selected model scores from its stored tables."""
+    before = set(glob.glob(f"{work_root(spark)}/verdant/train_and_publish-*"))
+    root = f"{data_dir}/sf0.01"
+    rows = {r.algorithm: r for r in lifecycle.train_and_publish(spark, root).collect()}
+    assert rows["logistic_regression"].test_accuracy >= 0.9
+    assert rows["linear_discriminant"].test_accuracy >= 0.9
+    assert rows["mlp_classifier"].test_accuracy >= 0.9
+    selected = [r for r in rows.values() if r.selected]
+    assert len(selected) == 1 and selected[0].decision in ("promoted", "rejected")
+    (folder,) = set(glob.glob(f"{work_root(spark)}/verdant/train_and_publish-*")) - before
+    stored = Tables(spark, folder)
+    new = stored.model_registry.orderBy(F.desc("model_id")).first()
+    assert new.algorithm == selected[0].algorithm
+    assert (new.stage == "Production") == (selected[0].decision == "promoted")
+    if new.algorithm != "mlp_classifier":
+        test = stores.read_split(spark, f"{folder}/splits", "test")
+        scored = stored.linear_model(new.model_id).predict(test)
+        right = scored.agg(F.avg((F.col("class_ids") == F.col("label_id")).cast("double"))).first()[0]
+        assert right == pytest.approx(selected[0].test_accuracy)

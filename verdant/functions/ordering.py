@@ -3,36 +3,52 @@
 A window ordered over a whole table sends every row to one task.  These
 helpers instead cut the leading order key into ranges at approximate
 quantiles, number rows within each range with a window partitioned by the
-range, and add each range's offset: a prefix sum over per-range counts.  The
-counts table has one row per range, so it is small and broadcast; its size is
-checked.  The numbering is exact whatever the quantiles turn out to be.
+range, and add the sums of all earlier ranges.  Those sums have one row per
+group and range and stay in Spark.  The numbering is exact whatever the
+quantiles turn out to be, and every size of input takes the same path.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.columns import col
+from verdant.session import checkpointed
 
-# Rows per range: large enough to keep the number of ranges small, small
-# enough that one range sorts comfortably inside one task.
+# Rows per range: small enough that one range sorts comfortably inside one task.
 ROWS_PER_RANGE = 2_000_000
-# Ceiling on the number of ranges: the offsets table is broadcast.
-MAX_RANGES = 200_000
+KEY_BITS, DIGIT_BITS = 52, 18
 
 
-def _range_splits(df: DataFrame, key: str, n: int, rows_per_range: int) -> list[float]:
-    ranges = min(MAX_RANGES, max(1, -(-n // rows_per_range)))
-    if ranges == 1:
-        return []
+def _ranged(df: DataFrame, key: str, rows_per_range: int) -> DataFrame:
+    """``df`` with ``_range``, the number of the key range of each row; equal keys share a range."""
+    ranges = max(2, -(-df.count() // rows_per_range))
     probs = [i / ranges for i in range(1, ranges)]
-    accuracy = max(10_000, 20 * ranges)
-    cuts = df.select(
-        F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("q")
-    ).first()["q"]
-    return sorted({float(c) for c in cuts if c is not None})
+    found = df.select(F.percentile_approx(F.col(key).cast("double"), probs, max(10_000, 20 * ranges))).first()[0]
+    cuts = sorted({float(c) for c in found or [] if c is not None and math.isfinite(c)}) or [0.0]
+    bucketizer = Bucketizer(
+        splits=[float("-inf"), *cuts, float("inf")], inputCol="_order_key", outputCol="_range", handleInvalid="keep"
+    )
+    keyed = bucketizer.transform(df.withColumn("_order_key", F.col(key).cast("double")))
+    # Rows without a key come first, as they do in an ascending sort.
+    return keyed.withColumn("_range", F.coalesce("_range", F.lit(-1.0))).drop("_order_key")
+
+
+def _range_sums(keyed: DataFrame, groups: list[str], sums: list[str]) -> DataFrame:
+    """One row per group and range: each sum over the group's earlier ranges (``_o<i>``) and over all (``_all<i>``)."""
+    totals = keyed.groupBy(*groups, "_range").agg(*[F.sum(c).alias(f"_s{i}") for i, c in enumerate(sums)])
+    every = Window.partitionBy(*groups)
+    earlier = every.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(
+        *groups,
+        "_range",
+        *[F.coalesce(F.sum(f"_s{i}").over(earlier), F.lit(0)).alias(f"_o{i}") for i in range(len(sums))],
+        *[F.sum(f"_s{i}").over(every).alias(f"_all{i}") for i in range(len(sums))],
+    )
 
 
 def dense_positions(
@@ -48,84 +64,45 @@ def dense_positions(
     """
     key = order[0]
     assert isinstance(key, str), "the leading order key must be a column name"
-    order_cols = [col(c) for c in order]
-    n = df.count()
-    splits = _range_splits(df, key, n, rows_per_range)
-    if not splits:
-        w = Window.partitionBy(F.lit(0)).orderBy(*order_cols)
-        return df.withColumn(pos, F.row_number().over(w).cast("bigint"))
-
-    bucketizer = Bucketizer(
-        splits=[float("-inf")] + splits + [float("inf")],
-        inputCol="_order_key",
-        outputCol="_range",
-        handleInvalid="keep",
-    )
-    keyed = bucketizer.transform(df.withColumn("_order_key", F.col(key).cast("double")))
-    counts = keyed.groupBy("_range").count().collect()
-    assert len(counts) <= MAX_RANGES + 1
-    offsets, running = [], 0
-    for r in sorted(counts, key=lambda r: r["_range"]):
-        offsets.append((float(r["_range"]), running))
-        running += r["count"]
-    spark = df.sparkSession
-    offsets_df = spark.createDataFrame(offsets, "_range double, _offset bigint")
-    w = Window.partitionBy("_range").orderBy(*order_cols)
+    staged = checkpointed(df, df.sparkSession)
+    keyed = _ranged(staged, key, rows_per_range).withColumn("_one", F.lit(1))
+    within = Window.partitionBy("_range").orderBy(*[col(c) for c in order])
     return (
-        keyed.join(F.broadcast(offsets_df), "_range")
-        .withColumn(pos, (F.row_number().over(w) + F.col("_offset")).cast("bigint"))
-        .drop("_range", "_offset", "_order_key")
+        keyed.join(_range_sums(keyed, [], ["_one"]), "_range")
+        .withColumn(pos, (F.row_number().over(within) + F.col("_o0")).cast("bigint"))
+        .select(*[c for c in df.columns if c != pos], pos)
     )
 
 
-def flag_smallest(
-    df: DataFrame,
-    key: str,
-    k: int,
-    flag: str = "selected",
-    exact_limit: int = 50_000,
-) -> DataFrame:
+def flag_smallest(df: DataFrame, key: str, k: int, flag: str = "selected") -> DataFrame:
     """Flag exactly ``min(k, n)`` rows with the smallest ``key``.
 
     ``key`` is a non-negative bigint below 2^52, such as ``hash_bits``.  The
-    k-th smallest value is found by radix search: each round counts rows per
-    16-bit digit within the current range (a grouped count, at most 65,536
-    rows to the driver) and narrows to the digit holding the k-th row; once a
-    range holds at most ``exact_limit`` rows, their keys are read directly.
+    k-th smallest value is found by radix search: each of three rounds counts
+    rows per digit within the current range (a grouped count, at most 262,144
+    rows to the driver) and narrows to the digit holding the k-th row.
     Rows below the boundary value are flagged, rows above are not.  Rows at
     the boundary value (repeated keys) are grouped by content and given
     exactly the number of flags still needed, so identical copies may land
     on both sides and the total is exact.
     """
-    n = df.count()
+    keys = checkpointed(df.select(key), df.sparkSession)
+    n = keys.count()
     if k <= 0 or n == 0:
         return df.withColumn(flag, F.lit(False))
     if k >= n:
         return df.withColumn(flag, F.lit(True))
     kc = F.col(key)
-    lo, bits, below = 0, 52, 0
-    boundary = None
-    while boundary is None:
-        in_range = df.where((kc >= lo) & (kc < lo + (1 << bits)))
-        step = min(16, bits)
-        shift = bits - step
-        digits = sorted(
-            (r["d"], r["count"])
-            for r in in_range.groupBy(F.shiftright(kc - F.lit(lo), shift).alias("d")).count().collect()
-        )
-        for d, c in digits:
-            if below + c >= k:
+    boundary, bits, below = 0, KEY_BITS, 0
+    while bits:
+        shift = max(0, bits - DIGIT_BITS)
+        in_range = keys.where((kc >= boundary) & (kc < boundary + (1 << bits)))
+        counts = in_range.groupBy(F.shiftright(kc - F.lit(boundary), shift).alias("digit")).count().collect()
+        for digit, count in sorted((r["digit"], r["count"]) for r in counts):
+            if below + count >= k:
                 break
-            below += c
-        lo, bits = lo + (d << shift), shift
-        if bits == 0:
-            boundary = lo
-        elif c <= exact_limit:
-            values = sorted(
-                r[key] for r in df.where((kc >= lo) & (kc < lo + (1 << bits))).select(key).collect()
-            )
-            boundary = values[k - below - 1]
-            below += sum(1 for v in values if v < boundary)
+            below += count
+        boundary, bits = boundary + (digit << shift), shift
     need = k - below
     at = df.where(kc == F.lit(boundary))
     groups = at.groupBy(*df.columns).count().collect()
@@ -159,57 +136,18 @@ def value_ranks(
 
     Returns ``groups..., value, cnt, below, n``: ``below`` counts rows of the
     group with a strictly smaller value, ``n`` all rows of the group.  Values
-    are counted map-side first.  ``groups`` must name at least one column.
-    When a group may hold more distinct values
-    than one task should sort, values are cut into global ranges at
-    approximate quantiles and per-range offsets are added, as in
-    ``dense_positions``.  Nulls must be filtered out beforehand.
+    are counted map-side first.  ``groups`` must name at least one column,
+    never null.  Nulls must be filtered out beforehand.
     """
     assert groups, "value_ranks needs at least one group column"
-    vc = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
-    totals = vc.groupBy(*groups).agg(F.sum("cnt").alias("n"))
-    distinct = vc.count()
-    if distinct <= rows_per_range:
-        w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = vc.withColumn("below", F.coalesce(F.sum("cnt").over(w), F.lit(0)).cast("bigint"))
-    else:
-        splits = _range_splits(vc, value, distinct, rows_per_range)
-        bucketizer = Bucketizer(
-            splits=[float("-inf")] + splits + [float("inf")],
-            inputCol="_order_key",
-            outputCol="_range",
-            handleInvalid="keep",
-        )
-        keyed = bucketizer.transform(vc.withColumn("_order_key", F.col(value).cast("double")))
-        sums = keyed.groupBy(*groups, "_range").agg(F.sum("cnt").alias("_s")).collect()
-        assert len(sums) <= 10 * MAX_RANGES
-        per_group: dict = {}
-        offsets = []
-        for r in sorted(sums, key=lambda r: (tuple(str(r[g]) for g in groups), r["_range"])):
-            g = tuple(r[c] for c in groups)
-            run = per_group.get(g, 0)
-            offsets.append(g + (float(r["_range"]), run))
-            per_group[g] = run + r["_s"]
-        schema = (
-            ", ".join(f"`{g}` {vc.schema[g].dataType.simpleString()}" for g in groups)
-            + (", " if groups else "")
-            + "_range double, _offset bigint"
-        )
-        offsets_df = df.sparkSession.createDataFrame(offsets, schema)
-        w = (
-            Window.partitionBy(*groups, "_range")
-            .orderBy(value)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        ranked = (
-            keyed.join(F.broadcast(offsets_df), [*groups, "_range"])
-            .withColumn(
-                "below",
-                (F.coalesce(F.sum("cnt").over(w), F.lit(0)) + F.col("_offset")).cast("bigint"),
-            )
-            .drop("_range", "_offset", "_order_key")
-        )
-    return ranked.join(totals, groups)
+    counted = checkpointed(df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt")), df.sparkSession)
+    keyed = _ranged(counted, value, rows_per_range)
+    within = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        keyed.join(_range_sums(keyed, groups, ["cnt"]), [*groups, "_range"])
+        .withColumn("below", (F.coalesce(F.sum("cnt").over(within), F.lit(0)) + F.col("_o0")).cast("bigint"))
+        .select(*groups, value, "cnt", "below", F.col("_all0").alias("n"))
+    )
 
 
 def values_at_ranks(ranked: DataFrame, groups: list[str], value: str, targets: DataFrame) -> DataFrame:
@@ -242,45 +180,21 @@ def prefix_sums(
     """Add ``<c>_before``: the sum of ``c`` over rows earlier in ``order`` within the group.
 
     ``df`` holds one row per group and distinct ``order`` value (aggregate
-    first).  Small inputs use a window partitioned by the groups; larger
-    ones cut ``order`` into global ranges at approximate quantiles, sum per
-    group and range, broadcast the per-range offsets and run the window per
-    (group, range), so no task sorts a whole group.
+    first); group columns are never null.  The window runs per group and
+    range of ``order``, so no task sorts a whole group.
     """
     key = F.col(order)
-    sort = key.desc() if descending else key.asc()
-    n = df.count()
-    if n <= rows_per_range:
-        w = Window.partitionBy(*groups).orderBy(sort).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in sums})
-    splits = _range_splits(df, order, n, rows_per_range)
-    bucketizer = Bucketizer(
-        splits=[float("-inf")] + splits + [float("inf")],
-        inputCol="_order_key",
-        outputCol="_range",
-        handleInvalid="keep",
-    )
-    keyed = bucketizer.transform(df.withColumn("_order_key", key.cast("double")))
+    staged = checkpointed(df, df.sparkSession)
+    keyed = _ranged(staged, order, rows_per_range)
     if descending:
         keyed = keyed.withColumn("_range", -F.col("_range"))
-    totals = keyed.groupBy(*groups, "_range").agg(*[F.sum(c).alias(f"_s{i}") for i, c in enumerate(sums)]).collect()
-    assert len(totals) <= 10 * MAX_RANGES
-    running: dict = {}
-    rows = []
-    for r in sorted(totals, key=lambda r: (tuple(str(r[g]) for g in groups), r["_range"])):
-        g = tuple(r[c] for c in groups)
-        acc = running.get(g, [0] * len(sums))
-        rows.append(g + (float(r["_range"]),) + tuple(acc))
-        running[g] = [a + (r[f"_s{i}"] or 0) for i, a in enumerate(acc)]
-    schema = ", ".join(
-        [f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups]
-        + ["_range double"]
-        + [f"_o{i} {df.schema[c].dataType.simpleString()}" for i, c in enumerate(sums)]
+    within = (
+        Window.partitionBy(*groups, "_range")
+        .orderBy(key.desc() if descending else key.asc())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = df.sparkSession.createDataFrame(rows, schema)
-    w = Window.partitionBy(*groups, "_range").orderBy(sort).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        keyed.join(F.broadcast(offsets), [*groups, "_range"])
-        .withColumns({f"{c}_before": F.coalesce(F.sum(c).over(w), F.lit(0)) + F.col(f"_o{i}") for i, c in enumerate(sums)})
-        .drop("_range", "_order_key", *[f"_o{i}" for i in range(len(sums))])
+        keyed.join(_range_sums(keyed, groups, sums), [*groups, "_range"])
+        .withColumns({f"{c}_before": F.coalesce(F.sum(c).over(within), F.lit(0)) + F.col(f"_o{i}") for i, c in enumerate(sums)})
+        .select(*df.columns, *[f"{c}_before" for c in sums])
     )

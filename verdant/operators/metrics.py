@@ -112,16 +112,19 @@ def macro_f1(usable: DataFrame, by: list[str]) -> DataFrame:
 
 
 def f1_summary(usable: DataFrame, by: list[str]) -> DataFrame:
-    """``by..., n_rows, macro_f1, weighted_f1`` in two small aggregations.
+    """``by..., n_rows, macro_f1, weighted_f1`` in two small aggregations."""
+    return f1_of_counts(usable.groupBy(*by, "label_id", "pred_id").count(), by)
+
+
+def f1_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """``f1_summary`` of rows counted as ``by..., label_id, pred_id, count``.
 
     Each (true, predicted) count adds its rows to the support of the true
     class and to the predictions of the predicted class; one grouped sum
     then gives tp, support and predictions per class seen, and F1 follows
     with the same arithmetic as the full report.
     """
-    counts = usable.groupBy(*by, F.col("label_id").alias("_t"), F.col("pred_id").alias("_p")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
+    counts = counts.select(*by, F.col("label_id").alias("_t"), F.col("pred_id").alias("_p"), F.col("count").alias("_c"))
     zero = F.lit(0).cast("bigint")
     sides = counts.select(
         *by,

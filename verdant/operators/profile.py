@@ -152,8 +152,10 @@ def equal_width_histogram(
     ).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1))
     ).cast("int")
+    # Ungrouped bounds have one row per feature; a shuffle would send all values to a few keys.
+    known = b.select(*keys, "lo", "hi")
     counts = (
-        vals.join(b.select(*keys, "lo", "hi"), keys)
+        vals.join(known if by else F.broadcast(known), keys)
         .groupBy(*keys, idx.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("sample_count"))
     )

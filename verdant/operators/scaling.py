@@ -2,7 +2,9 @@
 
 Min-max maps ``x`` to ``(x - min) / (max - min)``; standardisation maps it to
 ``(x - mean) / sd`` with the population deviation.  A zero divisor is
-replaced by 1, and nothing is clipped.  Fitting is one aggregation; the
+replaced by 1, and neither clips.  Clipped min-max takes the 1% and 99%
+quantiles for the ends and clips to them, so that a few impossible values do
+not squeeze all others together.  Fitting is one aggregation; the
 fitted statistics are a few numbers per feature, so applying them is a
 projection that stays inside generated code.
 """
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 
 from verdant.functions.columns import value_or_null
 
-SCALERS = ("min-max", "standardization")
+SCALERS = ("min-max", "standardization", "clipped-min-max")
+# Share of the training values beyond each bound of the clipped scaler.
+CLIPPED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -31,7 +35,11 @@ class Scaler:
     def column(self, feature: str, source: Column | None = None) -> Column:
         i = self.features.index(feature)
         x = F.col(feature) if source is None else source
-        return (x - F.lit(self.shift[i])) / F.lit(self.divisor[i])
+        scaled = (x - F.lit(self.shift[i])) / F.lit(self.divisor[i])
+        if self.kind != "clipped-min-max":
+            return scaled
+        # Written so that null and NaN stay what they are.
+        return F.when(scaled < 0, 0.0).when((scaled > 1) & ~F.isnan(scaled), 1.0).otherwise(scaled)
 
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns({f: self.column(f) for f in self.features})
@@ -45,7 +53,7 @@ def from_statistics(kind: str, stats: dict[str, dict[str, float]], features: tup
     """Scaler from per-feature statistics ``min``, ``max``, ``mean``, ``std``."""
     if kind not in SCALERS:
         raise ValueError(f"unknown scaler {kind!r}; expected one of {SCALERS}")
-    if kind == "min-max":
+    if kind != "standardization":
         shift = tuple(float(stats[f]["min"]) for f in features)
         div = tuple(_divisor(stats[f]["max"] - stats[f]["min"]) for f in features)
     else:
@@ -59,9 +67,10 @@ def fit(df: DataFrame, features: tuple[str, ...], kind: str = "min-max") -> Scal
     aggs = []
     for i, f in enumerate(features):
         v = value_or_null(F.col(f))
+        clipped = kind == "clipped-min-max"
         aggs += [
-            F.min(v).alias(f"min{i}"),
-            F.max(v).alias(f"max{i}"),
+            (F.percentile_approx(v, CLIPPED_SHARE) if clipped else F.min(v)).alias(f"min{i}"),
+            (F.percentile_approx(v, 1 - CLIPPED_SHARE) if clipped else F.max(v)).alias(f"max{i}"),
             F.avg(v).alias(f"mean{i}"),
             F.stddev_pop(v).alias(f"std{i}"),
         ]

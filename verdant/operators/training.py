@@ -7,11 +7,9 @@ sized numbers reach the driver.
   distributed gradient aggregation).
 * ``fit_lda`` needs only per-class counts, sums and cross-product sums, which
   one grouped aggregation computes; the 4x4 algebra runs on the driver.
-* ``fit_mlp`` trains a one-hidden-layer ReLU network with full-batch Adam:
-  each epoch is one pass in which every partition computes its gradient sum
-  and confusion counts on Arrow batches with numpy, the vectors are tree-
-  reduced, and the driver applies the Adam step to the total.  Full-batch steps are what a cluster can run without one task
-  seeing all the rows.
+* ``fit_mlp`` trains a one-hidden-layer ReLU network with full-batch Adam on
+  a bounded draw of the different training rows, weighted by how often they
+  occur.  One pass over all rows then scores every epoch's weights.
 """
 
 from __future__ import annotations
@@ -204,6 +202,8 @@ class MLPSettings:
     beta2: float = 0.999
     epsilon: float = 1e-7
     seed: int = 7
+    # About how many different training rows the fit reads at most; all rows are scored.
+    max_rows: int = 50_000
 
 
 def _unpack(theta: np.ndarray, d: int, h: int, k: int):
@@ -247,62 +247,51 @@ class MLP:
         return np.asarray(self.classes, dtype=object)
 
 
-def _epoch_pass(data: DataFrame, theta: np.ndarray, d: int, h: int, k: int, features, split: str, label_id: str):
-    """One distributed pass with the current weights ``theta``.
+def _drawn_rows(train: DataFrame, features: tuple[str, ...], label_id: str, settings: MLPSettings):
+    """Features, labels and weights of the different training rows, or of a seeded draw of them."""
+    rows = train.groupBy(*features, label_id).count()
+    share = min(1.0, settings.max_rows / max(1, rows.count()))
+    drawn = rows.where(hash_bits(settings.seed, *features, label_id) < int(share * 2**52)).collect()
+    if not drawn:
+        raise ValueError("no training rows")
+    table = np.array(sorted(map(tuple, drawn)), dtype="float64")
+    return table[:, :-2], table[:, -2].astype("int64"), table[:, -1]
 
-    Every partition runs the forward and backward pass on its Arrow batches
-    and returns one vector: the gradient sum over its train rows, and per
-    split the loss sum, row count and confusion counts.  The vectors are
-    combined with a tree reduction, so the driver receives one vector.
+
+def _history(data: DataFrame, thetas: dict[int, np.ndarray], d: int, h: int, k: int, features, split: str, label_id: str) -> list[dict]:
+    """Loss, row count and confusion of each epoch's weights on both splits, in one pass over all rows.
+
+    Every partition returns its sums in long form, and a grouped sum combines
+    them: the driver receives one row per number.
     """
-    size = theta.size
     splits = ("train", "test")
-    width = size + len(splits) * (2 + k * k)
-    cols = [*features, label_id, split]
+    shape = (len(thetas), len(splits), 2 + k * k)
 
     def part(batches):
         import pandas as pd
 
-        acc = np.zeros(width)
+        sums = np.zeros(shape)
         for b in batches:
-            if len(b) == 0:
-                continue
             x = b[list(features)].to_numpy(dtype="float64")
             y = b[label_id].to_numpy(dtype="int64")
-            s = b[split].to_numpy()
-            z1, a1, p = _forward(theta, x, d, h, k)
-            onehot = np.zeros((len(y), k))
-            onehot[np.arange(len(y)), y] = 1.0
-            tr = s == "train"
-            if tr.any():
-                _, _, w2, _ = _unpack(theta, d, h, k)
-                dz2 = p[tr] - onehot[tr]
-                dz1 = (dz2 @ w2.T) * (z1[tr] > 0)
-                acc[:size] += np.concatenate(
-                    [(x[tr].T @ dz1).ravel(), dz1.sum(axis=0), (a1[tr].T @ dz2).ravel(), dz2.sum(axis=0)]
-                )
-            loss = -np.log(np.clip(p[np.arange(len(y)), y], EPS, 1 - EPS))
-            pred = p.argmax(axis=1)
-            for si, name in enumerate(splits):
-                m = s == name
-                off = size + si * (2 + k * k)
-                acc[off] += loss[m].sum()
-                acc[off + 1] += m.sum()
-                np.add.at(acc, off + 2 + y[m] * k + pred[m], 1.0)
-        yield pd.DataFrame({"i": np.arange(width, dtype="int32"), "v": acc})
-
-    # Each partition emits its partial sums in long form; a grouped sum in
-    # the JVM combines them, and the driver receives one row per position.
-    partial = data.select(*cols).mapInPandas(part, "i int, v double")
-    total = np.zeros(width)
+            sides = [b[split].to_numpy() == name for name in splits]
+            for e, theta in enumerate(thetas.values()):
+                p = _forward(theta, x, d, h, k)[2]
+                loss = -np.log(np.clip(p[np.arange(len(y)), y], EPS, 1 - EPS))
+                cell = y * k + p.argmax(axis=1)
+                for side, own in enumerate(sides):
+                    sums[e, side] += [loss[own].sum(), own.sum(), *np.bincount(cell[own], minlength=k * k)]
+        yield pd.DataFrame({"i": np.arange(sums.size, dtype="int32"), "v": sums.ravel()})
+
+    total = np.zeros(shape)
+    partial = data.select(*features, label_id, split).mapInPandas(part, "i int, v double")
     for r in partial.groupBy("i").agg(F.sum("v").alias("v")).collect():
-        total[r["i"]] = r["v"]
-    grad = total[:size]
-    out = {}
-    for si, name in enumerate(splits):
-        off = size + si * (2 + k * k)
-        out[name] = (float(total[off]), int(total[off + 1]), total[off + 2 : off + 2 + k * k].reshape(k, k))
-    return grad, out
+        total.flat[r["i"]] = r["v"]
+    return [
+        {"epoch": epoch, "split": name, "loss_sum": t[0], "n_rows": int(t[1]), "confusion": t[2:].reshape(k, k)}
+        for epoch, sides in zip(thetas, total)
+        for name, t in zip(splits, sides)
+    ]
 
 
 def fit_mlp(
@@ -312,15 +301,18 @@ def fit_mlp(
     settings: MLPSettings = MLPSettings(),
     split: str = "split",
     label_id: str = "label_id",
+    report: list[int] | None = None,
 ) -> tuple[MLP, list[dict]]:
-    """Train on rows with ``split == 'train'``; report every epoch on both splits.
+    """Train on rows with ``split == 'train'``; report epochs on both splits.
 
-    ``data`` holds scaled features, ``label_id`` and ``split``; it should be
-    persisted by the caller since every epoch reads it.  Returns the model
-    and one record per epoch and split (before that epoch's update, plus a
-    final record with the trained weights as epoch ``epochs``).
+    ``data`` holds scaled features, ``label_id`` and ``split``.  Returns the
+    model and one record per reported epoch and split.  Epoch e is the network
+    after e Adam steps; ``report`` lists the epochs, all of them by default.
     """
     d, h, k = len(features), settings.hidden, len(classes)
+    x, y, weight = _drawn_rows(data.where(F.col(split) == "train"), features, label_id, settings)
+    weight = (weight / weight.sum())[:, None]
+    onehot = np.eye(k)[y]
     rng = np.random.default_rng(settings.seed)
     lim1 = math.sqrt(6.0 / (d + h))
     lim2 = math.sqrt(6.0 / (h + k))
@@ -329,24 +321,20 @@ def fit_mlp(
     )
     m = np.zeros_like(theta)
     v = np.zeros_like(theta)
-    history = []
-    n_train = None
-    for epoch in range(settings.epochs + 1):
-        grad, stats = _epoch_pass(data, theta, d, h, k, features, split, label_id)
-        for name, (loss, rows, conf) in stats.items():
-            history.append({"epoch": epoch, "split": name, "loss_sum": loss, "n_rows": rows, "confusion": conf})
-        if epoch == settings.epochs:
-            break
-        n_train = stats["train"][1]
-        if n_train == 0:
-            raise ValueError("no training rows")
-        g = grad / n_train
-        t = epoch + 1
+    thetas = {0: theta}
+    for t in range(1, settings.epochs + 1):
+        z1, a1, p = _forward(theta, x, d, h, k)
+        dz2 = (p - onehot) * weight
+        dz1 = (dz2 @ _unpack(theta, d, h, k)[2].T) * (z1 > 0)
+        g = np.concatenate([(x.T @ dz1).ravel(), dz1.sum(axis=0), (a1.T @ dz2).ravel(), dz2.sum(axis=0)])
         m = settings.beta1 * m + (1 - settings.beta1) * g
         v = settings.beta2 * v + (1 - settings.beta2) * g * g
         mhat = m / (1 - settings.beta1**t)
         vhat = v / (1 - settings.beta2**t)
         theta = theta - settings.learning_rate * mhat / (np.sqrt(vhat) + settings.epsilon)
+        thetas[t] = theta
+    wanted = thetas if report is None else {e: thetas[e] for e in report}
+    history = _history(data, wanted, d, h, k, features, split, label_id) if wanted else []
     return MLP(tuple(classes), tuple(features), h, tuple(map(float, theta))), history
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import scaling, training
-from verdant.operators.scoring import LinearModel
 from verdant.operators.validation import infer_schema
 from verdant.plans.common import Tables
 from verdant.session import run_folder
@@ -47,14 +46,14 @@ def train_test_split(spark: SparkSession, root: str, seed: int = SEED, test_size
     return training.seeded_split(t.label_log, seed, test_size).select("seq", LABEL, "split")
 
 
-def _prepared(t: Tables, dedupe: bool, seed: int, test_size: float):
-    """Clean rows, split them, fit min-max on the train part and scale both parts."""
+def _prepared(t: Tables, dedupe: bool, seed: int, test_size: float, kind: str = "min-max"):
+    """Clean rows, split them, fit the scaler on the train part and scale both parts."""
     classes = t.vocabulary()
     rows = distinct_rows(t.label_log) if dedupe else t.label_log
     kept = clean_training_rows(rows, classes).select("seq", *FEATURES, LABEL, "label_id")
     split = training.seeded_split(kept, seed, test_size)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    scaler = scaling.fit(split.where(F.col("split") == "train"), FEATURES, "min-max")
+    scaler = scaling.fit(split.where(F.col("split") == "train"), FEATURES, kind)
     scaled = scaler.transform(split)
     return classes, split, scaler, scaled
 
@@ -103,10 +102,10 @@ def linear_discriminant(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(model.rows(), "class string, term string, weight double")
 
 
-def _mlp_history(t: Tables, seed: int, test_size: float, settings: training.MLPSettings):
+def _mlp_history(t: Tables, seed: int, test_size: float, settings: training.MLPSettings, report: list[int] | None = None):
     classes, split, _, scaled = _prepared(t, False, seed, test_size)
     data = scaled.select(*FEATURES, "label_id", "split").persist(StorageLevel.MEMORY_AND_DISK)
-    model, history = training.fit_mlp(data, FEATURES, classes, settings)
+    model, history = training.fit_mlp(data, FEATURES, classes, settings, report=report)
     data.unpersist()
     split.unpersist()
     return model, history
@@ -117,8 +116,7 @@ def mlp_classifier(
 ) -> DataFrame:
     """One-hidden-layer ReLU network trained with Adam; final accuracy and loss per split."""
     t = Tables(spark, root)
-    _, history = _mlp_history(t, seed, test_size, settings)
-    final = [h for h in history if h["epoch"] == settings.epochs]
+    _, final = _mlp_history(t, seed, test_size, settings, [settings.epochs])
     rows = []
     for h in final:
         s = training.confusion_summary(h["confusion"])
@@ -168,6 +166,54 @@ def _mlp_scores(model: training.MLP) -> list:
     return out
 
 
+def _network_rows(model: training.MLP) -> list[tuple[int, str, str, float]]:
+    """Weights of a network as ``layer, unit, term, weight``."""
+    w1, b1, w2, b2 = training._unpack(np.asarray(model.theta), len(model.features), model.hidden, len(model.classes))
+    units = [f"h{j}" for j in range(model.hidden)]
+    layers = ((1, units, model.features, w1, b1), (2, model.classes, units, w2, b2))
+    return [
+        (layer, unit, term, float(weight))
+        for layer, outputs, inputs, w, b in layers
+        for j, unit in enumerate(outputs)
+        for term, weight in (*zip(inputs, w[:, j]), ("intercept", b[j]))
+    ]
+
+
+def _stored_network(rows: list, classes: list[str]) -> training.MLP:
+    """The network whose weights ``_network_rows`` has written."""
+    known = {(r["layer"], r["unit"], r["term"]): r["weight"] for r in rows}
+    units = sorted({r["unit"] for r in rows if r["layer"] == 1})
+    theta = [
+        *(known.get((1, u, f), 0.0) for f in FEATURES for u in units),
+        *(known.get((1, u, "intercept"), 0.0) for u in units),
+        *(known.get((2, c, u), 0.0) for u in units for c in classes),
+        *(known.get((2, c, "intercept"), 0.0) for c in classes),
+    ]
+    return training.MLP(tuple(classes), FEATURES, len(units), tuple(theta))
+
+
+def _network_predictions(df: DataFrame, model: training.MLP) -> DataFrame:
+    probs = F.array(*training.softmax_columns(_mlp_scores(model)))
+    return df.withColumn("_p", probs).withColumn("pred_id", (F.array_position("_p", F.array_max("_p")) - 1).cast("int"))
+
+
+def _production_f1(t: Tables, test: DataFrame, classes: list[str]) -> float | None:
+    """Macro F1 of the production model, linear or network, on unscaled test rows; null if no weights are stored."""
+    model_id = t.production_id()
+    weights = t.network_weights.where(F.col("model_id") == model_id).collect()
+    if weights:
+        kind = t.model_registry.where(F.col("model_id") == model_id).first()["scaler"]
+        fits = t.scaler_fits.where(F.col("model_id") == model_id).collect()
+        stats = {r["feature"]: {s: r[f"fit_{s}"] for s in ("min", "max", "mean", "std")} for r in fits}
+        scaled = scaling.from_statistics(kind, stats, FEATURES).transform(test)
+        scored = _network_predictions(scaled, _stored_network(weights, classes))
+    elif t.model_weights.where(F.col("model_id") == model_id).isEmpty():
+        return None
+    else:
+        scored = t.linear_model().predict(test).withColumnRenamed("class_ids", "pred_id")
+    return _macro_f1(_confusion(scored.where(F.col("pred_id").isNotNull()), k=len(classes)))
+
+
 def _macro_f1(conf: np.ndarray) -> float | None:
     return training.confusion_summary(conf)["macro_f1"]
 
@@ -179,12 +225,18 @@ def train_and_publish(
     select the best and promote it against production.
 
     Stored under the run folder: the train and test splits, the training
-    profile and inferred schema, each fitted model with its scaler, and the
-    registry with the promotion decision appended as production version + 1.
+    profile and inferred schema, each fitted model, and the registry tables
+    with the selected model appended as production version + 1.  Its stage is
+    'Production' if it was promoted and null if not.  The new rows of
+    ``scaler_fits``, ``model_weights`` and ``network_weights`` let it be loaded
+    like any registered model.
+
+    Features are clipped to quantiles of the training rows: a few impossible
+    values would otherwise decide the linear models.
     """
     t = Tables(spark, root)
     folder = run_folder(spark, "train_and_publish")
-    classes, split, scaler, scaled = _prepared(t, True, seed, test_size)
+    classes, split, scaler, scaled = _prepared(t, True, seed, test_size, "clipped-min-max")
     k = len(classes)
     stores.write_split(split, f"{folder}/splits")
     train_raw = stores.read_split(spark, f"{folder}/splits", "train")
@@ -206,48 +258,44 @@ def train_and_publish(
         spark.createDataFrame(model.rows(), "class string, term string, weight double").write.parquet(
             f"{folder}/models/{name}/weights"
         )
-    mlp, _ = training.fit_mlp(data, FEATURES, classes, settings)
-    mlp_pred = test.withColumn("_p", F.array(*training.softmax_columns(_mlp_scores(mlp)))).withColumn(
-        "pred_id", (F.array_position("_p", F.array_max("_p")) - 1).cast("int")
-    )
-    conf = _confusion(mlp_pred, k=k)
+    mlp, _ = training.fit_mlp(data, FEATURES, classes, settings, report=[])
+    conf = _confusion(_network_predictions(test, mlp), k=k)
     results.append(("mlp_classifier", training.confusion_summary(conf)["accuracy"], _macro_f1(conf)))
-    spark.createDataFrame(
-        [(i, float(v)) for i, v in enumerate(mlp.theta)], "position int, value double"
-    ).write.parquet(f"{folder}/models/mlp_classifier/weights")
-    spark.createDataFrame(
-        [(f, scaler.shift[j], scaler.divisor[j]) for j, f in enumerate(FEATURES)], "feature string, shift double, divisor double"
-    ).write.parquet(f"{folder}/models/scaler")
+    network = spark.createDataFrame(_network_rows(mlp), "layer int, unit string, term string, weight double")
+    network.write.parquet(f"{folder}/models/mlp_classifier/weights")
 
     best = max(range(len(results)), key=lambda i: (results[i][2] if results[i][2] is not None else -1.0, -i))
-    try:
-        production: LinearModel | None = t.linear_model()
-    except LookupError:
-        production = None
-    prod_f1 = None
-    if production is not None:
-        raw_test = stores.read_split(spark, f"{folder}/splits", "test")
-        scored = production.predict(raw_test).withColumnRenamed("class_ids", "pred_id")
-        prod_f1 = _macro_f1(_confusion(scored.where(F.col("pred_id").isNotNull()), k=k))
+    prod_f1 = _production_f1(t, stores.read_split(spark, f"{folder}/splits", "test"), classes)
     sel_f1 = results[best][2]
-    promoted = production is None or prod_f1 is None or (sel_f1 is not None and sel_f1 >= prod_f1)
+    promoted = sel_f1 is not None and prod_f1 is not None and sel_f1 >= prod_f1
     data.unpersist()
     split.unpersist()
 
     reg = t.model_registry
     algo = results[best][0]
+    prod_version = reg.where(F.col("stage") == "Production").agg(F.max("version")).first()[0]
+    next_id = reg.agg(F.max("model_id")).first()[0] + 1
+    new = spark.createDataFrame(
+        [(next_id, f"aster_{algo}", prod_version + 1, algo, "Production" if promoted else None, scaler.kind, classes)],
+        "model_id bigint, model_name string, version int, algorithm string, stage string, scaler string, "
+        "classes array<string>",
+    ).withColumn("registered_at", F.localtimestamp())
     if promoted:
-        prod_version = reg.where(F.col("stage") == "Production").agg(F.max("version")).first()[0] or 0
-        next_id = reg.agg(F.max("model_id")).first()[0] + 1
-        new = spark.createDataFrame(
-            [(next_id, f"aster_{algo}", prod_version + 1, algo, "Production", "min-max", classes)],
-            "model_id bigint, model_name string, version int, algorithm string, stage string, scaler string, "
-            "classes array<string>",
-        ).withColumn("registered_at", F.localtimestamp())
-        archived = reg.withColumn(
-            "stage", F.when(F.col("stage") == "Production", F.lit("Archived")).otherwise(F.col("stage"))
-        )
-        archived.unionByName(new).write.parquet(f"{folder}/model_registry")
+        reg = reg.withColumn("stage", F.when(F.col("stage") == "Production", F.lit("Archived")).otherwise(F.col("stage")))
+    reg.unionByName(new).write.parquet(f"{folder}/model_registry.parquet")
+    fits = spark.createDataFrame(
+        [(next_id, f, scaler.shift[j], scaler.shift[j] + scaler.divisor[j]) for j, f in enumerate(FEATURES)],
+        "model_id bigint, feature string, fit_min double, fit_max double",
+    )
+    t.scaler_fits.unionByName(fits, allowMissingColumns=True).write.parquet(f"{folder}/scaler_fits.parquet")
+    linear = {"logistic_regression": lr, "linear_discriminant": lda}.get(algo)
+    weights = spark.createDataFrame(
+        [(next_id, c, term, w) for c, term, w in (linear.rows() if linear else []) if term != "prior"],
+        "model_id bigint, class_name string, term string, weight double",
+    )
+    t.model_weights.unionByName(weights).write.parquet(f"{folder}/model_weights.parquet")
+    network = network.withColumn("model_id", F.lit(next_id)).where(F.lit(linear is None))
+    t.network_weights.unionByName(network).write.parquet(f"{folder}/network_weights.parquet")
     rows = [
         (name, acc, f1, i == best, ("promoted" if promoted else "rejected") if i == best else None)
         for i, (name, acc, f1) in enumerate(results)
