@@ -2,7 +2,8 @@
 
 Low quality goes first, then near-duplicates, so that later stages read less.
 Personal data is masked before sources are mixed, and the mix is encoded in
-training order.  Each stage is written as a table and read again by the next
+training order.  A table that is read again comes in any order, so the column
+``position`` carries that order from the mix to the tokens.  Each stage is written as a table and read again by the next
 one, so a lost executor never costs more than one stage.
 """
 
@@ -35,15 +36,16 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, repeated or left out as the source weights ask."""
-    return mixing.in_training_order(mixing.mix_sources(spark, docs)).select(docs.columns)
+    """The documents, repeated or left out as the source weights ask, each with its ``position`` in training."""
+    return mixing.each_pass(mixing.mix_sources(spark, docs)).select(*docs.columns, "position")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, by the vocabulary in the folder ``TOKENIZER_DIR``."""
+    """Token ids of every document in training order, by the vocabulary in the folder ``TOKENIZER_DIR``."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = bpe.encode_texts(docs, rank_file)
-    return coded.select("doc_id", "source", "lang", F.size("token_ids").alias("n_tokens"), "token_ids")
+    # Sorting before encoding spares a second encoding for the bounds of the ranges.
+    coded = bpe.encode_texts(docs.orderBy("position", "doc_id"), rank_file)
+    return coded.select("position", "doc_id", "source", "lang", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 
 STAGES = [
@@ -56,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+    """Apply all stages to the documents in ``sf_dir``; sorting by ``position`` gives the training order."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir), spark)

@@ -117,13 +117,17 @@ def mix_sources(
     )
 
 
-def in_training_order(mixed: DataFrame) -> DataFrame:
-    """One row for each pass over a document, range-sorted by position.
+def each_pass(mixed: DataFrame) -> DataFrame:
+    """One row for each pass over a document, with its ``position``.
 
     The document in which a source's demand ends is kept whole.
     """
-    passes = mixed.select("*", F.explode("positions").alias("position")).drop("positions")
-    return passes.orderBy("position", "doc_id")
+    return mixed.select("*", F.explode("positions").alias("position")).drop("positions")
+
+
+def in_training_order(mixed: DataFrame) -> DataFrame:
+    """The rows of ``each_pass``, range-sorted by position."""
+    return each_pass(mixed).orderBy("position", "doc_id")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
