@@ -67,6 +67,16 @@ def test_main_text_keeps_the_article_only(spark):
     assert found == {0: article, 1: "", 2: "", 3: "", 4: "1 < 2"}
 
 
+PROSE = "The fish was in the sea, and it is not known to the people of the town why it had left."
+
+
+def test_links_inside_main_are_no_text_and_prose_beside_a_teaser_is():
+    links = "".join(f'<li><a href="/{i}">Offer number {i}</a></li>' for i in range(5))
+    page = f"<main><h1><a href='/'>Fish</a></h1><p>By A. B.</p><p>{PROSE}</p><p>The end.</p><h2>More</h2><ul>{links}</ul></main>"
+    assert html_text.main_text(page) == f"Fish\nBy A. B.\n{PROSE}\nThe end."
+    assert html_text.main_text(f"<article><p>Read on</p></article><div><h2>Fish</h2><p>{PROSE}</p></div>") == f"Read on\nFish\n{PROSE}"
+
+
 def test_unclosed_markup_takes_linear_time():
     assert html_text.main_text("<a " * 100_000) is not None
     assert html_text.main_text("<div>" * 20_000 + "x") == "x"

@@ -3,8 +3,12 @@
 The first pass decides blocks that speak for themselves.  Menus, footers,
 forms, adverts, notices and reader comments are named by their elements and
 classes, or consist of links.  Running text is long enough and has the usual
-share of stop words.  The second pass gives every block left open, such as a
-heading or a one-word paragraph, the label of its nearest decided neighbour.
+share of stop words.  The second pass decides the blocks left open: a heading
+goes with the text below it, and anything else, such as a one-word paragraph,
+with its nearest decided neighbour.
+
+Text inside and outside ``<article>`` and ``<main>`` is measured alike.  These
+elements only tip the balance where no block beside an open one is decided.
 """
 
 from __future__ import annotations
@@ -45,6 +49,7 @@ BLOCKS = frozenset(
     """address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th".split())
@@ -68,6 +73,11 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    heading: bool = False
+
+    @property
+    def is_links(self) -> bool:
+        return self.linked > LINK_SHARE * len(self.text)
 
 
 def _place(name: str, attributes: str, around: str) -> str:
@@ -137,7 +147,7 @@ def split_blocks(page: str) -> list[Block]:
         if name in BLOCKS or open_elements[-1][1] != blocks[-1].place:
             if name in BLOCKS:
                 links = 0
-            blocks.append(Block(open_elements[-1][1]))
+            blocks.append(Block(open_elements[-1][1], heading=open_elements[-1][0] in HEADINGS))
     for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
     return [b for b in blocks if b.text]
@@ -147,35 +157,50 @@ def _decide(block: Block) -> bool | None:
     """First pass: whether a block is main text, or None where it does not say."""
     if block.place not in ("article", "page"):
         return False
-    if block.linked > LINK_SHARE * len(block.text):
-        # Links alone are a menu; inside the article they may be a linked heading.
-        return None if block.place == "article" else False
+    if block.is_links:
+        # Links alone are a menu, but a heading may link to its own page.
+        return None if block.heading else False
     if len(block.text) < LONG_CHARS:
         return None
     words = _WORD.findall(block.text.lower())
     return True if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
 
 
+def _settle(blocks: list[Block], otherwise: bool) -> list[bool]:
+    """Second pass: whether each block is main text; ``otherwise`` counts where none is decided."""
+    labels = [_decide(b) for b in blocks]
+    following, has_text, after, below = [], [], None, False
+    for i in range(len(blocks) - 1, -1, -1):
+        following.append(after)
+        has_text.append(below)
+        after = after if labels[i] is None else i
+        below = bool(labels[i]) or below and not blocks[i].heading
+    settled, before = [], None
+    for i, (block, after, below) in enumerate(zip(blocks, reversed(following), reversed(has_text))):
+        if labels[i] is not None:
+            before = i
+            settled.append(labels[i])
+        elif block.heading and below:
+            settled.append(True)
+        else:
+            decided = [j for j in (before, after) if j is not None]
+            nearest = min((abs(j - i) for j in decided), default=0)
+            # Between main text and something else at the same distance, a block counts as main text.
+            settled.append(any(labels[j] for j in decided if abs(j - i) == nearest) if decided else otherwise and not block.is_links)
+    return settled
+
+
 def main_text(page: str | None) -> str:
-    """The article of a page, its blocks joined by line breaks.
+    """The main text of a page, its blocks joined by line breaks.
 
     A null or empty page, and one without main text, gives an empty text.
     """
     blocks = split_blocks(page or "")
-    labels = [_decide(b) for b in blocks]
-    kept = []
-    for place in {b.place for b in blocks}:
+    kept: list[int] = []
+    for place in ("article", "page"):
         # Neighbours count within the article, or within the rest of the page.
         own = [i for i, b in enumerate(blocks) if b.place == place]
-        decided = [(n, labels[i]) for n, i in enumerate(own) if labels[i] is not None]
-        near = 0
-        for n, i in enumerate(own):
-            while near + 1 < len(decided) and abs(decided[near + 1][0] - n) <= abs(decided[near][0] - n):
-                near += 1
-            if labels[i] if labels[i] is not None else (decided[near][1] if decided else True):
-                kept.append(i)
-    if any(blocks[i].place == "article" for i in kept):
-        kept = [i for i in kept if blocks[i].place == "article"]
+        kept += [i for i, main in zip(own, _settle([blocks[i] for i in own], otherwise=not kept)) if main]
     return "\n".join(blocks[i].text for i in sorted(kept))
 
 
