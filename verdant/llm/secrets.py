@@ -1,8 +1,9 @@
 """Secrets in texts, with a random forest that removes false positives.
 
-Every long run of letters, digits and a few signs that holds a digit is a
-candidate: keys and tokens, but also checksums, card numbers, identifiers and
-host names.  A forest trained on labelled findings tells them apart by their
+Every long run of letters, digits and a few signs is a candidate: keys and
+tokens, but also checksums, card numbers, identifiers, host names and long
+words.  So is every value assigned to a name such as ``password``, whatever its
+length and characters.  A forest trained on labelled findings tells them apart by their
 length, the kinds of characters that follow each other, how much of them
 dictionary words cover, the path of the text and the words next to them.
 Everything is DataFrame expressions and MLlib.
@@ -18,8 +19,22 @@ from pyspark.sql import functions as F
 from verdant.llm.spans import matches
 from verdant.session import checkpointed
 
-_SIGN = "[A-Za-z0-9_+/=.-]"
-CANDIDATE = rf"(?<!{_SIGN}){_SIGN}{{15,}}[A-Za-z0-9_+/=-]"
+_SIGN = "[A-Za-z0-9_+/.-]"
+_NAME = r"(?i:secret|token|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth(?!ors?\b)|signing)[\w.-]{0,24}[\"'`]?\]?[\x20\t]{0,4}[=:]"
+_SCHEME = r"(?i:bearer|basic)\x20"
+#: Right after a secret-like name and an assignment sign.  The short tests come first, since most places fail them.
+_ASSIGNED = (
+    rf"(?<=[=:>\x20\t\"'`])(?<=[=:]>?[\x20\t]{{0,4}}[\"'`]?|{_SCHEME})"
+    rf"(?<={_NAME}{{1,2}}>?[\x20\t]{{0,4}}[\"'`]?(?:{_SCHEME})?)(?!{_SCHEME})"
+)
+#: All that stands between quotes, or else all up to white space or the next assignment, without closing punctuation.
+_VALUE = "|".join(
+    [rf"(?<={q})[^{q}\r\n]+(?:(?<=\\){q}[^{q}\r\n]+){{0,50}}(?={q})" for q in "\"'`"]
+    + [r"[^\s\"'`=:>]\S*?(?=[,;)\]}\"'`]{0,8}(?:\s|\z)|[&,;][\"']?[\w-]{1,40}[\"']?[=:])"]
+)
+#: Long runs, with the padding of base64, but not the names of assigned values.
+_LONG = rf"(?<!{_SIGN})(?!{_SIGN}*{_NAME})(?:{_SIGN}{{15,}}[A-Za-z0-9_+/-](?:={{1,2}}(?![\w=\"']))?|{_SIGN}{{14}}[A-Za-z0-9_+/-]={{1,2}}(?![\w=\"']))"
+CANDIDATE = rf"{_ASSIGNED}(?:{_VALUE})|{_LONG}"
 #: Characters on either side of a candidate whose words count.
 CONTEXT = 40
 #: Words that make up identifiers, file names, hosts and placeholders.
@@ -106,7 +121,7 @@ def scan(
     A null or empty text has none, a null path says nothing, and rows that
     repeat a key are scanned each.  Other columns are ignored.
     """
-    found = F.filter(matches(F.col(text), CANDIDATE, CONTEXT), lambda m: m["found"].rlike("[0-9]"))
+    found = matches(F.col(text), CANDIDATE, CONTEXT)
     rows = docs.select(F.col(key).alias("_key"), F.col(path).cast("string").alias("path"), F.explode(found).alias("_match"))
     scored = forest.transform(_described(rows.select("_key", "path", "_match.*")))
     return (
