@@ -127,24 +127,23 @@ def test_monitor_starts_before_a_window_is_complete(spark, root):
     assert [tuple(r) for r in found] == [(0, rows[0].seq, rows[199].seq)]
 
 
-def test_monitor_sets_aside_late_rows_and_drops_replays(spark, root):
+def test_monitor_puts_late_rows_in_their_windows_and_drops_replays(spark, root):
     work = tempfile.mkdtemp(prefix="stream-late-")
     log = spark.read.parquet(os.path.join(root, "input_log.parquet")).dropDuplicates(["seq"])
     ordered = log.orderBy("seq").limit(700).collect()
-    schema = log.schema
-    first = spark.createDataFrame(ordered[1:600], schema)
-    # Made-up arrival for the test: a replay of a committed row, and the
-    # lowest row arriving only after higher ones were committed.
-    second = spark.createDataFrame([ordered[10], ordered[0], *ordered[600:700]], schema)
-    t = Tables(spark, root)
-    base = monitor.baseline_histograms(spark, training_rows(t.label_log))
-    handler = monitor.MonitorBatches(root, f"{work}/out", base, size=200)
-    handler(first, 0)
-    handler(second, 1)
-    late = spark.read.parquet(f"{work}/out/late").collect()
-    assert [r.seq for r in late] == [ordered[0].seq]
-    positions = spark.read.parquet(f"{work}/out/log")
-    assert positions.count() == 699
-    assert positions.select("seq").distinct().count() == 699
-    windows = monitor.window_results(spark, f"{work}/out").select("window_id").distinct().count()
-    assert windows == 3
+    base = monitor.baseline_histograms(spark, training_rows(Tables(spark, root).label_log))
+
+    def results(name, *batches):
+        handler = monitor.MonitorBatches(root, f"{work}/{name}", base, size=200)
+        for i, rows in enumerate(batches):
+            handler(spark.createDataFrame(rows, log.schema), i)
+        return monitor.window_results(spark, f"{work}/{name}"), monitor.retrain_signals(spark, f"{work}/{name}")
+
+    # Made-up arrival for the test: replays of committed rows, and rows that
+    # arrive only after higher ones were committed, the lowest of all last.
+    late = results("late", [*ordered[1:250], *ordered[251:600]], [ordered[10], ordered[250], *ordered[600:700]], [ordered[0], ordered[250]])
+    whole = results("whole", ordered)
+    assert whole[0].select("window_id").distinct().count() == 3
+    for got, expected in zip(late, whole):
+        assert got.count() == expected.count()
+        assert rounded(got).exceptAll(rounded(expected)).count() == 0

@@ -4,23 +4,24 @@ Inputs arrive as a file stream in arrival order (``seq`` grows with
 arrival; a replay repeats an earlier row with the same ``seq``).  Each
 micro-batch, in ``foreachBatch``:
 
-1. drops replays: rows repeated inside the batch, and rows at or below the
-   highest ``seq`` already committed.  A row below that mark that was never
-   seen cannot join a window that is already closed; it is written to a
-   ``late`` table instead of being dropped silently;
-2. numbers the new rows after the rows already committed, so the window
-   grid (positions ``1000w+1 .. 1000w+1000``) never depends on how the
-   stream is cut into batches;
+1. drops replays: rows repeated inside the batch, and rows whose ``seq`` is
+   already committed;
+2. numbers the new rows after the rows already committed.  A row that arrives
+   late, below the highest committed ``seq``, takes its place in the order
+   instead: its window and all later ones are numbered and computed again.  So
+   the window grid (positions ``1000w+1 .. 1000w+1000``) never depends on how
+   the stream is cut into batches or in which order rows arrive;
 3. appends them to the monitor's own positioned log;
-4. for every window completed by this batch, computes skew of each
+4. for every window completed or changed by this batch, computes skew of each
    numeric feature against the training rows and drift against the
    preceding window, and flags both against the production schema's
    thresholds;
 5. evaluates skewed windows once all their inputs have labels, together
    with any window still pending from earlier batches, and writes a
    retrain signal when one fails the quality gate;
-6. commits progress (rows so far, last window, highest ``seq``) only after
-   the results above are written.
+6. commits progress (rows so far, last window, highest ``seq``, first window
+   computed again) only after the results above are written.  From then on,
+   what earlier batches wrote about the windows computed again is ignored.
 
 All writes replace the partition of their own batch, so a batch replayed
 after a failure rewrites its output instead of adding to it, and a
@@ -43,7 +44,7 @@ from verdant.session import run_folder
 from verdant.streaming.inference import BATCH, earlier_batches, stream_source, table_glob, write_batch_partition
 from verdant.tables import FEATURES, training_rows
 
-PROGRESS_SCHEMA = "n_rows bigint, last_window bigint, max_seq bigint, batch_id bigint"
+PROGRESS_SCHEMA = "n_rows bigint, last_window bigint, max_seq bigint, redone_from bigint, batch_id bigint"
 SIGNAL_SCHEMA = (
     "window_id bigint, n_labelled bigint, status string, n_rows bigint, macro_f1 double, "
     "verdict string, retrain boolean, batch_id bigint"
@@ -68,6 +69,14 @@ def baseline_histograms(spark: SparkSession, training: DataFrame, features: list
     return spark.createDataFrame(rows, base.schema)
 
 
+def valid_rows(rows: DataFrame, progress: DataFrame) -> DataFrame:
+    """The ``rows`` of committed batches whose window no later batch has computed again."""
+    redone = progress.where(F.col("redone_from").isNotNull()).select(F.col(BATCH).alias("_by"), "redone_from")
+    replaced = (F.col("_by") > F.col(BATCH)) & (F.col("window_id") >= F.col("redone_from"))
+    committed = rows.join(F.broadcast(progress.select(BATCH)), BATCH, "left_semi")
+    return committed.join(F.broadcast(redone), replaced, "left_anti")
+
+
 class MonitorBatches:
     """The ``foreachBatch`` function of the monitoring stream."""
 
@@ -92,22 +101,33 @@ class MonitorBatches:
         spark = batch.sparkSession
         log_folder = f"{self.out}/log"
         n_before, last_window, max_seq = self._committed(spark, batch_id)
+        progress = earlier_batches(spark, f"{self.out}/progress", batch_id, PROGRESS_SCHEMA)
+        earlier = valid_rows(earlier_batches(spark, log_folder, batch_id, LOG_SCHEMA), progress)
+        redone_from = None
         # Rows equal in seq are copies; only seq and the features are kept.
         rows = batch.select("seq", *FEATURES).dropDuplicates(["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
         if max_seq is not None:
             below = rows.where(F.col("seq") <= max_seq)
             low = below.agg(F.min("seq")).first()[0]
             if low is not None:
-                committed = earlier_batches(spark, log_folder, batch_id, "seq bigint, batch_id bigint")
-                late = below.join(committed.where(F.col("seq") >= low).select("seq"), "seq", "left_anti")
-                write_batch_partition(late, f"{self.out}/late", batch_id)
-            rows = rows.where(F.col("seq") > max_seq)
-
-        numbered = dense_positions(rows, ["seq"]).withColumn("pos", F.col("pos") + F.lit(n_before))
+                late = below.join(earlier.where(F.col("seq") >= low).select("seq"), "seq", "left_anti")
+                first_late = late.agg(F.min("seq")).first()[0]
+                if first_late is not None:
+                    redone_from = earlier.where(F.col("seq") > first_late).agg(F.min("window_id")).first()[0]
+            fresh = rows.where(F.col("seq") > max_seq)
+            if redone_from is not None:
+                again = earlier.where(F.col("window_id") >= redone_from).select("seq", *FEATURES)
+                fresh = fresh.unionByName(late).unionByName(again)
+                earlier = earlier.where(F.col("window_id") < redone_from)
+                n_before, last_window = redone_from * self.size, min(last_window, redone_from - 1)
+        else:
+            fresh = rows
+
+        numbered = dense_positions(fresh, ["seq"]).withColumn("pos", F.col("pos") + F.lit(n_before))
         numbered = numbered.withColumn("window_id", F.floor((F.col("pos") - 1) / self.size).cast("bigint"))
         write_batch_partition(numbered, log_folder, batch_id)
-        log = earlier_batches(spark, log_folder, batch_id + 1, LOG_SCHEMA)
-        written = log.where(F.col(BATCH) == batch_id)
+        written = earlier_batches(spark, log_folder, batch_id + 1, LOG_SCHEMA).where(F.col(BATCH) == batch_id)
+        log = earlier.unionByName(written)
         added = written.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("m")).first()
         n_total = n_before + int(added["n"])
         new_max = added["m"] if added["m"] is not None else max_seq
@@ -118,12 +138,13 @@ class MonitorBatches:
         results = self._windows(log, last_window, complete, drift.thresholds(t.feature_schema, production))
         write_batch_partition(results, f"{self.out}/windows", batch_id)
         written = earlier_batches(spark, f"{self.out}/windows", batch_id + 1, RESULT_SCHEMA).where(F.col(BATCH) == batch_id)
-        signals = self._signals(spark, log, written, t, batch_id)
+        signals = self._signals(spark, log, written, t, batch_id, progress, redone_from)
         write_batch_partition(signals, f"{self.out}/signals", batch_id)
-        progress = spark.createDataFrame(
-            [(n_total, max(last_window, complete), new_max)], "n_rows bigint, last_window bigint, max_seq bigint"
+        done = spark.createDataFrame(
+            [(n_total, max(last_window, complete), new_max, redone_from)],
+            "n_rows bigint, last_window bigint, max_seq bigint, redone_from bigint",
         )
-        write_batch_partition(progress, f"{self.out}/progress", batch_id)
+        write_batch_partition(done, f"{self.out}/progress", batch_id)
         rows.unpersist()
 
     def _windows(self, log: DataFrame, last_window: int, complete: int, thresholds: DataFrame) -> DataFrame:
@@ -135,9 +156,13 @@ class MonitorBatches:
         out = window_distances(windows, self.base, thresholds).where(F.col("window_id") > last_window)
         return out.select(*RESULT_COLUMNS)
 
-    def _signals(self, spark: SparkSession, log: DataFrame, results: DataFrame, t: Tables, batch_id: int) -> DataFrame:
+    def _signals(
+        self, spark: SparkSession, log: DataFrame, results: DataFrame, t: Tables, batch_id: int, progress: DataFrame, redone_from: int | None
+    ) -> DataFrame:
         """Skew-triggered evaluations of new skewed windows and of windows still pending."""
-        earlier = earlier_batches(spark, f"{self.out}/signals", batch_id, SIGNAL_SCHEMA)
+        earlier = valid_rows(earlier_batches(spark, f"{self.out}/signals", batch_id, SIGNAL_SCHEMA), progress)
+        if redone_from is not None:
+            earlier = earlier.where(F.col("window_id") < redone_from)
         latest = earlier.groupBy("window_id").agg(F.max_by("status", F.col(BATCH)).alias("status"))
         pending = latest.where(F.col("status") == "pending").select("window_id")
         skewed = results.where(F.col("skew_anomaly")).select("window_id").distinct()
@@ -170,15 +195,20 @@ def start_monitor_stream(
     return writer.start()
 
 
+def _committed_rows(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    progress = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out}/progress")
+    return valid_rows(spark.read.schema(schema).parquet(f"{out}/{name}"), progress)
+
+
 def window_results(spark: SparkSession, out: str) -> DataFrame:
     """Per window and feature results of every committed batch."""
-    return spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/windows").select(*RESULT_COLUMNS)
+    return _committed_rows(spark, out, "windows", RESULT_SCHEMA).select(*RESULT_COLUMNS)
 
 
 def retrain_signals(spark: SparkSession, out: str) -> DataFrame:
     """Latest evaluation of each skew-triggered window, with its retrain flag."""
     return (
-        spark.read.schema(SIGNAL_SCHEMA).parquet(f"{out}/signals")
+        _committed_rows(spark, out, "signals", SIGNAL_SCHEMA)
         .groupBy("window_id")
         .agg(F.max_by(F.struct("status", "macro_f1", "verdict", "retrain"), F.col(BATCH)).alias("s"))
         .select("window_id", "s.*")
