@@ -53,6 +53,13 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(least.values()))
 
 
+def test_documents_are_told_apart_by_key_and_text(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(80)) for w in ("a", "b", "c"))
+    rows = [(1, one), (2, two), (2, one), (2, two), (3, two), (None, three), (None, three), (None, one)]
+    kept = simhash.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), 4, 4).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (2, two), (None, three)]))
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 4, 7])
 def test_every_close_pair_shares_an_anchor(distance):
     draw = np.random.default_rng(distance)

@@ -246,13 +246,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest key of each near-duplicate group, with all its columns.
 
-    Rows that repeat the kept key are copies of that document: one stays.
-    Documents without a key cannot be told apart by it and all stay.
+    Documents are told apart by key and text together, so different texts under
+    one key are documents of their own, and of rows equal in both one stays.  A
+    document without a key stays only if its whole group has none.
     """
-    groups = near_duplicate_groups(spark, docs, shingle_words, max_distance, key, text)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    found = docs.join(kept, key, "left_semi").dropDuplicates([key])
-    return found.unionByName(docs.where(F.col(key).isNull())).select(docs.columns)
+    identity = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    rows = docs.withColumn("_row", identity)
+    groups = near_duplicate_groups(spark, rows, shingle_words, max_distance, "_row", text)
+    kept = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
