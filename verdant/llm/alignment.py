@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.bpe import SPLIT_PATTERN, read_ranks
-from verdant.llm.words import RankedWords, Words, portions
+from verdant.llm.words import EncodeWords, RankedWords, Words, bytes_and_ends, in_a_row, portions, without_cycle_search
 from verdant.session import checkpointed
 
 _SPACE = "▁"
@@ -66,81 +66,88 @@ class PieceWords:
 
     def __call__(self, different: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words that begin with a space, which the model adds by itself."""
-        found = self.coder.encode([w[1:].decode("utf-8", "replace") for w in different.to_pylist()], num_threads=1)
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, counts.sum()), counts
+        return in_a_row(self.coder.encode([w[1:].decode("utf-8", "replace") for w in different.to_pylist()], num_threads=1))
+
+
+class Vocabularies:
+    """Two tokenizers and what their tokens stand for."""
+
+    def __init__(self, rank_file: str, model_file: str):
+        ranks = read_ranks(rank_file)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        second = PieceWords(model_file)
+        self.sides = (RankedWords(ranks, SPLIT_PATTERN), tokens), (second, second.tokens)
+        #: Both vocabularies' ids as text, each with the sign after it inside a group and at the group's end.
+        self.names = [f"{i}{sign}" for (_, held), end in zip(self.sides, "|;") for i in range(len(held)) for sign in ("," + end)]
 
 
 @lru_cache(maxsize=2)
-def _coders(rank_file: str, model_file: str) -> tuple[RankedWords, list[bytes], PieceWords]:
-    """Both encoders and the first one's token bytes, once for each Python worker."""
-    ranks = read_ranks(rank_file)
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    return RankedWords(ranks, SPLIT_PATTERN), tokens, PieceWords(model_file)
+def _vocabularies(rank_file: str, model_file: str) -> Vocabularies:
+    """Loaded once for each Python worker."""
+    return Vocabularies(rank_file, model_file)
 
 
 class _Side:
-    """One tokenizer's tokens of different words, without those words whose bytes they don't give back."""
+    """One tokenizer's tokens of different words; ``whole`` says which words' bytes they give back."""
 
-    def __init__(self, ids: np.ndarray, counts: np.ndarray, tokens: list[bytes], words: list[bytes]):
-        ends = np.cumsum(counts).tolist()
-        held = [tokens[i] for i in ids.tolist()]
-        self.whole = np.array([b"".join(held[e - n : e]) == w for e, n, w in zip(ends, counts.tolist(), words)], bool)
-        self.ids, self.counts = ids, counts
+    def __init__(self, words: pa.Array, encode: EncodeWords, tokens: list[bytes]):
+        self.ids, self.counts = encode(words)
+        held = [tokens[i] for i in self.ids.tolist()]
         self.sizes = np.fromiter(map(len, held), np.int64, len(held))
+        self.whole = np.ones(len(words), bool)
+        if b"".join(held) != bytes_and_ends(words)[0].tobytes():
+            ends, counts = np.cumsum(self.counts).tolist(), self.counts.tolist()
+            self.whole[:] = [b"".join(held[e - n : e]) == w for e, n, w in zip(ends, counts, words.to_pylist())]
 
     def keep(self, words: np.ndarray) -> None:
-        kept = np.repeat(words, self.counts)
-        self.ids, self.sizes, self.counts = self.ids[kept], self.sizes[kept], np.where(words, self.counts, 0)
+        if not words.all():
+            kept = np.repeat(words, self.counts)
+            self.ids, self.sizes, self.counts = self.ids[kept], self.sizes[kept], np.where(words, self.counts, 0)
 
 
-def _align(texts: pa.Array, rank_file: str, model_file: str) -> dict[str, pa.Array]:
-    """Alignments of a batch of texts by column."""
-    first, tokens, second = _coders(rank_file, model_file)
+def _align(texts: pa.Array, known: Vocabularies) -> pa.Array:
+    """Alignments of a batch of texts."""
     texts, empty, space = texts.cast(pa.large_string()).fill_null(""), *(pa.scalar(x, pa.large_string()) for x in ("", " "))
     words = Words(pc.if_else(pc.equal(texts, empty), empty, pc.binary_join_element_wise(space, texts, empty)))
-    texts_of_words = words.different.to_pylist()
-    a = _Side(*first(words.different), tokens, texts_of_words)
-    b = _Side(*second(words.different), second.tokens, texts_of_words)
+    a, b = (_Side(words.different, *side) for side in known.sides)
     whole = a.whole & b.whole
     a.keep(whole)
     b.keep(whole)
-    a_ends, b_ends = np.cumsum(a.sizes), np.cumsum(b.sizes)
-    in_a, in_b = map(np.array, shared_places(a_ends.tolist(), b_ends.tolist()))
-    in_a, in_b = in_a.astype(np.int64), in_b.astype(np.int64)
-    links = a.ids[in_a].astype(np.int64) * len(second.tokens) + b.ids[in_b]
-
+    in_a, in_b = (np.array(x, np.int64) for x in shared_places(np.cumsum(a.sizes).tolist(), np.cumsum(b.sizes).tolist()))
+    links = a.ids[in_a].astype(np.int64) * len(known.sides[1][1]) + b.ids[in_b]
     # A word's groups end with its last token.
-    groups = np.diff(np.searchsorted(in_a, np.cumsum(a.counts) - 1, "right"), prepend=0)
-    groups[~whole] = 0
-    a_names, b_names = list(map(str, a.ids.tolist())), list(map(str, b.ids.tolist()))
-    a_cuts, b_cuts = [0, *(in_a + 1).tolist()], [0, *(in_b + 1).tolist()]
-    named = [
-        f"{','.join(a_names[i:j])}|{','.join(b_names[k:m])}"
-        for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
-    ]
-    ends = np.cumsum(groups).tolist()
-    of_word = [";".join(named[e - n : e]) for e, n in zip(ends, groups.tolist())]
-
-    bounds = words.bounds.tolist()
-    each = words.each.tolist()
-    usable = np.array([whole[words.each[i:j]].all() for i, j in zip(bounds, bounds[1:])], bool)
+    groups = np.diff(np.searchsorted(in_a, np.cumsum(a.counts), "left"), prepend=0)
+
+    # Both sides' tokens in one row: each group's first the one, then the other.
+    held_a, held_b = np.diff(in_a, prepend=-1), np.diff(in_b, prepend=-1)
+    row = np.empty(len(a.ids) + len(b.ids), np.int64)
+    last_a, last_b = np.zeros(len(a.ids), np.int64), np.zeros(len(b.ids), np.int64)
+    last_a[in_a] = last_b[in_b] = 1
+    row[np.arange(len(a.ids)) + np.repeat(np.cumsum(held_b) - held_b, held_a)] = 2 * a.ids + last_a
+    row[np.arange(len(b.ids)) + np.repeat(np.cumsum(held_a), held_b)] = 2 * (len(known.sides[0][1]) + b.ids) + last_b
+    names = [known.names[i] for i in row.tolist()]
+    sizes = a.counts + b.counts
+    of_word = ["".join(names[e - n : e]) for e, n in zip(np.cumsum(sizes).tolist(), sizes.tolist())]
 
     def total(counts: np.ndarray) -> np.ndarray:
-        sums = np.concatenate(([0], np.cumsum(counts[words.each])))[words.bounds]
-        return np.where(usable, np.diff(sums), 0)
+        """Sums over the words of each text."""
+        return np.diff(np.concatenate(([0], np.cumsum(counts[words.each])))[words.bounds])
 
+    usable = total(~whole) == 0
     linked, starts = words.lay_out(links, groups)
-    kept = np.repeat(usable, np.diff(starts))
-    sizes = np.where(usable, np.diff(starts), 0)
-    return {
-        "n_a": pa.array(total(a.counts)),
-        "n_b": pa.array(total(b.counts)),
-        "groups": pa.array([";".join([of_word[w] for w in each[i:j]]) if u else "" for i, j, u in zip(bounds, bounds[1:], usable)]),
-        "links": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(linked[kept])),
+    numbers = np.where(usable, np.diff(starts), 0)
+    each, bounds = words.each.tolist(), words.bounds.tolist()
+    fields = {
+        "n_a": pa.array(np.where(usable, total(a.counts), 0)),
+        "n_b": pa.array(np.where(usable, total(b.counts), 0)),
+        "groups": pa.array(["".join([of_word[w] for w in each[i:j]])[:-1] if u else "" for i, j, u in zip(bounds, bounds[1:], usable)], pa.string()),
+        "links": pa.ListArray.from_arrays(
+            pa.array(np.concatenate(([0], np.cumsum(numbers))).astype(np.int32)), pa.array(linked[np.repeat(usable, np.diff(starts))])
+        ),
     }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def align_texts(docs: DataFrame, rank_file: str, model_file: str, text: str = "text") -> DataFrame:
@@ -156,8 +163,9 @@ def align_texts(docs: DataFrame, rank_file: str, model_file: str, text: str = "t
 
     @F.arrow_udf("struct<n_a:long,n_b:long,groups:string,links:array<long>>")
     def aligned(texts: pa.Array) -> pa.Array:
-        parts = [_align(part, rank_file, model_file) for part in portions(texts)]
-        return pa.concat_arrays([pa.StructArray.from_arrays(list(p.values()), list(p)) for p in parts])
+        known = _vocabularies(rank_file, model_file)
+        with without_cycle_search():
+            return pa.concat_arrays([_align(part, known) for part in portions(texts, 16 << 20)])
 
     return docs.withColumn("aligned", aligned(F.col(text)))
 

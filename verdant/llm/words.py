@@ -8,7 +8,10 @@ are put together from these in NumPy.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -91,15 +94,10 @@ class Words:
         return values[spread(first[self.each], own)], np.concatenate(([0], np.cumsum(own)))[self.bounds]
 
 
-def one_by_one(encode: Callable[[str], Sequence[int]]) -> EncodeWords:
-    """Encode words with a function for single texts."""
-
-    def words(different: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = [encode(w.decode("utf-8", "replace")) for w in different.to_pylist()]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, counts.sum()), counts
-
-    return words
+def in_a_row(found: list[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and the number of ids of each."""
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.int32, counts.sum()), counts
 
 
 class RankedWords:
@@ -137,3 +135,15 @@ def portions(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
     part = np.cumsum(sizes, dtype=np.int64) // most_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     return (texts[a:b] for a, b in zip(cuts, cuts[1:]))
+
+
+@contextmanager
+def without_cycle_search() -> Iterator[None]:
+    """Keep Python from searching millions of small live objects for cycles, of which there are none."""
+    searching = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if searching:
+            gc.enable()
