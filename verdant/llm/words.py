@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from verdant.llm.polynomials import BLOCK, span_fingerprints
+from verdant.llm.polynomials import BLOCK, Prefixes
 
 #: Encodes different words: their ids in a row, and the number of ids of each.
 EncodeWords = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -56,7 +56,7 @@ def _equal_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     for low in range(0, len(data), BLOCK):
         a, b = np.searchsorted(starts, low), np.searchsorted(ends, low + BLOCK, "right")
         for salt in (0, 1) if a < b else ():
-            prints[salt, a:b] = span_fingerprints(data[low : low + BLOCK], starts[a:b] - low, ends[a:b] - low, salt)
+            prints[salt, a:b] = Prefixes(data[low : low + BLOCK], salt).fingerprints(starts[a:b] - low, ends[a:b] - low)
     group, different = pd.factorize(prints[0])
     first = np.empty(len(different), np.int64)
     first[group[::-1]] = np.arange(len(group))[::-1]
