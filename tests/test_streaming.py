@@ -71,7 +71,7 @@ def test_stream_inference_equals_batch_scoring(spark, root):
 
     run_in_two_legs(start, source, 2, files)
     got = inference.scored_output(spark, f"{work}/out")
-    scored, _ = score_requests(distinct_rows(spark.read.parquet(os.path.join(root, "request_payloads.parquet"))), Tables(spark, root).linear_model())
+    scored, _ = score_requests(distinct_rows(spark.read.parquet(os.path.join(root, "request_payloads.parquet"))), Tables(spark, root).model())
     expected = scored.withColumnRenamed("classes", "predicted_class").select(*OUTPUT_COLUMNS)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0

@@ -102,8 +102,7 @@ def test_published_model_is_accurate_and_can_be_loaded(spark, data_dir):
     new = stored.model_registry.orderBy(F.desc("model_id")).first()
     assert new.algorithm == selected[0].algorithm
     assert (new.stage == "Production") == (selected[0].decision == "promoted")
-    if new.algorithm != "mlp_classifier":
-        test = stores.read_split(spark, f"{folder}/splits", "test")
-        scored = stored.linear_model(new.model_id).predict(test)
-        right = scored.agg(F.avg((F.col("class_ids") == F.col("label_id")).cast("double"))).first()[0]
-        assert right == pytest.approx(selected[0].test_accuracy)
+    test = stores.read_split(spark, f"{folder}/splits", "test")
+    scored = stored.model(new.model_id).predict(test)
+    right = scored.agg(F.avg((F.col("class_ids") == F.col("label_id")).cast("double"))).first()[0]
+    assert right == pytest.approx(selected[0].test_accuracy)

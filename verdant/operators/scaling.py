@@ -82,3 +82,13 @@ def fit(df: DataFrame, features: tuple[str, ...], kind: str = "min-max") -> Scal
     if any(v is None for s in stats.values() for v in s.values()):
         raise ValueError("cannot fit a scaler: a feature has no values")
     return from_statistics(kind, stats, features)
+
+
+def fit_counted(df: DataFrame, features: tuple[str, ...], weight: str) -> Scaler:
+    """The clipped scaler of rows that each stand for ``weight`` equal ones."""
+    ends = [F.percentile(f, [CLIPPED_SHARE, 1 - CLIPPED_SHARE], F.col(weight)).alias(f) for f in features]
+    found = df.agg(*ends).first()
+    if any(found[f] is None for f in features):
+        raise ValueError("cannot fit a scaler: a feature has no values")
+    stats = {f: {"min": found[f][0], "max": found[f][1]} for f in features}
+    return from_statistics("clipped-min-max", stats, features)

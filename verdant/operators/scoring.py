@@ -1,10 +1,11 @@
-"""Scoring with linear class-score models, and with user-supplied models.
+"""Scoring with stored models, linear or network, and with user-supplied ones.
 
-A linear model holds, per class, an intercept and one weight per scaled
-feature; probabilities are the softmax of the class scores in vocabulary
-order and the predicted class is the first one attaining the maximum.  The
-model is a few dozen numbers, read once on the driver and unrolled into
-column expressions, so scoring is a projection in generated code.
+A stored model is a scaler and layers of weighted sums.  A linear model has one
+layer, whose sums are the class scores; a network has others before it, whose
+negative sums become 0.  Probabilities are the softmax of the class scores in
+vocabulary order and the predicted class is the first one attaining the
+maximum.  A model is a few dozen numbers, read once on the driver and unrolled
+into a column expression, so any number of models can score a table in one scan.
 
 ``score_with_estimator`` is the open extension point: any object with
 ``classes_``, ``predict`` and ``predict_proba`` (the scikit-learn contract)
@@ -13,7 +14,7 @@ scores Arrow batches inside a pandas UDF.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.columns import first_argmax, is_missing
+from verdant.functions.columns import first_argmax
 from verdant.operators.scaling import Scaler, from_statistics
 
 
@@ -31,67 +32,67 @@ def _bind(value: Column, body) -> Column:
 
 
 @dataclass(frozen=True)
-class LinearModel:
-    """Scaler plus class scores ``intercept + sum(weight * scaled feature)``."""
+class Layer:
+    """Units of ``intercept + sum(weight * input)``."""
+
+    intercepts: tuple[float, ...]
+    weights: tuple[tuple[float, ...], ...]  # [unit][input]
+
+    def sums(self, x: Column) -> Column:
+        """The units' values for the array ``x`` of inputs."""
+        out = []
+        for intercept, weights in zip(self.intercepts, self.weights):
+            s = F.lit(intercept)
+            for j, w in enumerate(weights):
+                s = s + F.lit(w) * x[j]
+            out.append(s)
+        return F.array(*out)
+
+
+class StoredModel:
+    """What linear models and networks share: scoring rows by column expressions."""
 
-    model_id: int
     classes: tuple[str, ...]
     scaler: Scaler
-    intercepts: tuple[float, ...]
-    weights: tuple[tuple[float, ...], ...]  # [class][feature]
-    name: str = ""
-    version: int | None = None
-    extra: dict = field(default_factory=dict, compare=False)
+    layers: tuple[Layer, ...]
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.scaler.features
 
-    def scores(self) -> list[Column]:
-        scaled = [self.scaler.column(f) for f in self.features]
-        out = []
-        for k in range(len(self.classes)):
-            s = F.lit(self.intercepts[k])
-            for j, x in enumerate(scaled):
-                s = s + F.lit(self.weights[k][j]) * x
-            out.append(s)
-        return out
+    def _from_scores(self, body) -> Column:
+        """``body`` of the class scores; null if a feature is missing.
 
-    def any_missing(self) -> Column:
-        m = F.lit(False)
-        for f in self.features:
-            m = m | is_missing(f)
-        return m
+        The scaled features and each layer's values are bound once to a lambda
+        variable, so the expression grows with the number of weights only,
+        however often later steps refer to the result.
+        """
 
-    def probabilities(self) -> Column:
-        """Max-shifted softmax of the class scores; null if a feature is missing.
+        def through(layers: tuple[Layer, ...], x: Column) -> Column:
+            if len(layers) == 1:
+                return _bind(layers[0].sums(x), body)
+            return _bind(F.transform(layers[0].sums(x), lambda v: F.greatest(v, F.lit(0.0))), lambda h: through(layers[1:], h))
 
-        The scaled features, the class scores and their exponentials are each
-        bound once to a lambda variable, so the expression grows with classes
-        times features only, however often later steps refer to the result.
-        """
-        scaled = F.array(*[self.scaler.column(f) for f in self.features])
-
-        def class_scores(x: Column) -> Column:
-            out = []
-            for k in range(len(self.classes)):
-                s = F.lit(self.intercepts[k])
-                for j in range(len(self.features)):
-                    s = s + F.lit(self.weights[k][j]) * x[j]
-                out.append(s)
-            return F.array(*out)
-
-        def softmax(s: Column) -> Column:
-            return _bind(
+        return _bind(
+            F.array(*[self.scaler.column(f) for f in self.features]),
+            lambda x: F.when(~F.exists(x, lambda v: v.isNull() | F.isnan(v)), through(self.layers, x)),
+        )
+
+    def probabilities(self) -> Column:
+        """Max-shifted softmax of the class scores; null if a feature is missing."""
+        return self._from_scores(
+            lambda s: _bind(
                 F.transform(s, lambda v: F.exp(v - F.array_max(s))),
                 lambda e: F.transform(e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda a, b: a + b)),
             )
-
-        return _bind(
-            scaled,
-            lambda x: F.when(~F.exists(x, lambda v: v.isNull() | F.isnan(v)), _bind(class_scores(x), softmax)),
         )
 
+    def class_name(self) -> Column:
+        """The class with the highest score, the first one on ties; null if a feature is missing."""
+        names = F.array(*[F.lit(c) for c in self.classes])
+        best = self._from_scores(lambda s: F.array((F.array_position(s, F.array_max(s)) - 1).cast("double")))
+        return F.get(names, F.get(best, F.lit(0)).cast("int"))
+
     def predict(self, df: DataFrame, probabilities: str = "probabilities") -> DataFrame:
         """Add ``probabilities``, ``class_ids`` and ``classes`` columns."""
         classes = F.array(*[F.lit(c) for c in self.classes])
@@ -102,6 +103,35 @@ class LinearModel:
         )
 
 
+@dataclass(frozen=True)
+class LinearModel(StoredModel):
+    """Scaler plus class scores ``intercept + sum(weight * scaled feature)``."""
+
+    model_id: int
+    classes: tuple[str, ...]
+    scaler: Scaler
+    intercepts: tuple[float, ...]
+    weights: tuple[tuple[float, ...], ...]  # [class][feature]
+    name: str = ""
+    version: int | None = None
+
+    @property
+    def layers(self) -> tuple[Layer, ...]:
+        return (Layer(self.intercepts, self.weights),)
+
+
+@dataclass(frozen=True)
+class NetworkModel(StoredModel):
+    """Scaler plus layers; the last one gives the class scores."""
+
+    model_id: int
+    classes: tuple[str, ...]
+    scaler: Scaler
+    layers: tuple[Layer, ...]
+    name: str = ""
+    version: int | None = None
+
+
 def production_model_id(registry: DataFrame) -> int:
     """The Production model: stage 'Production', highest version, then highest id."""
     row = (
@@ -115,41 +145,52 @@ def production_model_id(registry: DataFrame) -> int:
     return int(row["model_id"])
 
 
-def load_linear_model(
+def load_models(
     registry: DataFrame,
     scaler_fits: DataFrame,
     model_weights: DataFrame,
-    model_id: int | None = None,
-    features: tuple[str, ...] | None = None,
-) -> LinearModel:
-    """Read one linear model from the registry tables (model-sized data only)."""
-    if model_id is None:
-        model_id = production_model_id(registry)
-    reg = registry.where(F.col("model_id") == model_id).first()
-    if reg is None:
-        raise LookupError(f"model {model_id} is not in the registry")
-    fits = scaler_fits.where(F.col("model_id") == model_id).dropDuplicates(["feature"]).collect()
-    stats = {
-        r["feature"]: {"min": r["fit_min"], "max": r["fit_max"], "mean": r["fit_mean"], "std": r["fit_std"]}
-        for r in fits
-    }
-    feats = tuple(features) if features else tuple(r["feature"] for r in fits)
-    scaler = from_statistics(reg["scaler"], stats, feats)
-    w = {
-        (r["class_name"], r["term"]): float(r["weight"])
-        for r in model_weights.where(F.col("model_id") == model_id).collect()
-    }
-    classes = tuple(reg["classes"])
-    if not w:
-        raise LookupError(f"model {model_id} has no linear weights")
-    return LinearModel(
-        model_id=int(model_id),
-        classes=classes,
-        scaler=scaler,
-        intercepts=tuple(w.get((c, "intercept"), 0.0) for c in classes),
-        weights=tuple(tuple(w.get((c, f), 0.0) for f in feats) for c in classes),
-        name=reg["model_name"],
-        version=reg["version"],
+    network_weights: DataFrame,
+    features: tuple[str, ...],
+    model_ids: list[int] | None = None,
+) -> dict[int, StoredModel]:
+    """The registered models by id, linear or network; those without weights are left out.
+
+    Reads model-sized tables only.  ``model_ids`` limits what is read.
+    """
+
+    def rows(table: DataFrame) -> dict[int, list]:
+        found: dict[int, list] = {}
+        for r in (table if model_ids is None else table.where(F.col("model_id").isin(model_ids))).collect():
+            found.setdefault(r["model_id"], []).append(r)
+        return found
+
+    fits, linear, networks = rows(scaler_fits), rows(model_weights), rows(network_weights)
+    models: dict[int, StoredModel] = {}
+    for model_id, (reg, *_) in sorted(rows(registry).items()):
+        if model_id not in linear and model_id not in networks:
+            continue
+        stats = {r["feature"]: {s: r[f"fit_{s}"] for s in ("min", "max", "mean", "std")} for r in fits[model_id]}
+        about = int(model_id), tuple(reg["classes"]), from_statistics(reg["scaler"], stats, features)
+        known = {"name": reg["model_name"], "version": reg["version"]}
+        if model_id in linear:
+            w = {(r["class_name"], r["term"]): float(r["weight"]) for r in linear[model_id]}
+            layer = _layer(w, about[1], features)
+            models[model_id] = LinearModel(*about, layer.intercepts, layer.weights, **known)
+        else:
+            layers, inputs = [], features
+            last = max(r["layer"] for r in networks[model_id])
+            for number in sorted({r["layer"] for r in networks[model_id]}):
+                w = {(r["unit"], r["term"]): float(r["weight"]) for r in networks[model_id] if r["layer"] == number}
+                units = about[1] if number == last else tuple(sorted({unit for unit, _ in w}))
+                layers.append(_layer(w, units, inputs))
+                inputs = units
+            models[model_id] = NetworkModel(*about, tuple(layers), **known)
+    return models
+
+
+def _layer(weights: dict[tuple[str, str], float], units: tuple[str, ...], inputs: tuple[str, ...]) -> Layer:
+    return Layer(
+        tuple(weights.get((u, "intercept"), 0.0) for u in units), tuple(tuple(weights.get((u, i), 0.0) for i in inputs) for u in units)
     )
 
 

@@ -117,15 +117,16 @@ def softmax_columns(scores: list) -> list:
 
 
 def fit_logistic(
-    train: DataFrame, features: tuple[str, ...], classes: list[str], label_id: str = "label_id"
+    train: DataFrame, features: tuple[str, ...], classes: list[str], label_id: str = "label_id", weight: str | None = None
 ) -> Linear:
     """Multinomial logistic regression minimising summed cross-entropy + 0.5 ||W||^2.
 
     MLlib minimises the mean loss plus ``regParam / 2 * ||W||^2``; with
     ``regParam = 1 / n`` the two objectives have the same optimum.  The
     intercepts are not penalised and come out centred (summing to zero).
+    ``weight`` may name a column that says how many equal rows a row stands for.
     """
-    n = train.count()
+    n = train.count() if weight is None else train.agg(F.sum(weight)).first()[0] or 0
     vec = VectorAssembler(inputCols=list(features), outputCol="_x").transform(train)
     lr = LogisticRegression(
         featuresCol="_x",
@@ -138,6 +139,8 @@ def fit_logistic(
         maxIter=500,
         tol=1e-12,
     )
+    if weight is not None:
+        lr = lr.setWeightCol(weight)
     model = lr.fit(vec.withColumn(label_id, F.col(label_id).cast("double")))
     coef = model.coefficientMatrix.toArray()
     icpt = model.interceptVector.toArray()
@@ -148,17 +151,21 @@ def fit_logistic(
     return Linear(tuple(classes), tuple(features), tuple(map(float, icpt)), tuple(tuple(map(float, r)) for r in coef))
 
 
-def fit_lda(train: DataFrame, features: tuple[str, ...], classes: list[str], label_id: str = "label_id") -> Linear:
+def fit_lda(
+    train: DataFrame, features: tuple[str, ...], classes: list[str], label_id: str = "label_id", weight: str | None = None
+) -> Linear:
     """Linear discriminant analysis with pooled covariance and empirical priors.
 
     One grouped aggregation gives, per class, the count, feature sums and
     cross-product sums; the pooled within-class scatter follows from them.
+    ``weight`` may name a column that says how many equal rows a row stands for.
     """
     d = len(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(f).alias(f"s{i}") for i, f in enumerate(features)]
+    rows = F.lit(1) if weight is None else F.col(weight)
+    aggs = [F.sum(rows).alias("n")]
+    aggs += [F.sum(rows * F.col(f)).alias(f"s{i}") for i, f in enumerate(features)]
     aggs += [
-        F.sum(F.col(features[i]) * F.col(features[j])).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)
+        F.sum(rows * F.col(features[i]) * F.col(features[j])).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)
     ]
     stats = {r[label_id]: r for r in train.groupBy(label_id).agg(*aggs).collect()}
     present_ids = sorted(stats)
@@ -247,9 +254,9 @@ class MLP:
         return np.asarray(self.classes, dtype=object)
 
 
-def _drawn_rows(train: DataFrame, features: tuple[str, ...], label_id: str, settings: MLPSettings):
+def _drawn_rows(train: DataFrame, features: tuple[str, ...], label_id: str, settings: MLPSettings, weight: str | None):
     """Features, labels and weights of the different training rows, or of a seeded draw of them."""
-    rows = train.groupBy(*features, label_id).count()
+    rows = train.groupBy(*features, label_id).agg(F.sum(F.lit(1) if weight is None else F.col(weight)).alias("count"))
     share = min(1.0, settings.max_rows / max(1, rows.count()))
     drawn = rows.where(hash_bits(settings.seed, *features, label_id) < int(share * 2**52)).collect()
     if not drawn:
@@ -302,16 +309,19 @@ def fit_mlp(
     split: str = "split",
     label_id: str = "label_id",
     report: list[int] | None = None,
+    weight: str | None = None,
 ) -> tuple[MLP, list[dict]]:
     """Train on rows with ``split == 'train'``; report epochs on both splits.
 
     ``data`` holds scaled features, ``label_id`` and ``split``.  Returns the
     model and one record per reported epoch and split.  Epoch e is the network
     after e Adam steps; ``report`` lists the epochs, all of them by default.
+    ``weight`` may name a column that says how many equal rows a row stands for;
+    reports count every row once.
     """
     d, h, k = len(features), settings.hidden, len(classes)
-    x, y, weight = _drawn_rows(data.where(F.col(split) == "train"), features, label_id, settings)
-    weight = (weight / weight.sum())[:, None]
+    x, y, share = _drawn_rows(data.where(F.col(split) == "train"), features, label_id, settings, weight)
+    share = (share / share.sum())[:, None]
     onehot = np.eye(k)[y]
     rng = np.random.default_rng(settings.seed)
     lim1 = math.sqrt(6.0 / (d + h))
@@ -324,7 +334,7 @@ def fit_mlp(
     thetas = {0: theta}
     for t in range(1, settings.epochs + 1):
         z1, a1, p = _forward(theta, x, d, h, k)
-        dz2 = (p - onehot) * weight
+        dz2 = (p - onehot) * share
         dz1 = (dz2 @ _unpack(theta, d, h, k)[2].T) * (z1 > 0)
         g = np.concatenate([(x.T @ dz1).ravel(), dz1.sum(axis=0), (a1.T @ dz2).ravel(), dz2.sum(axis=0)])
         m = settings.beta1 * m + (1 - settings.beta1) * g

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators.scoring import LinearModel, load_linear_model, production_model_id
+from verdant.operators.scoring import StoredModel, load_models, production_model_id
 from verdant.tables import FEATURES, distinct_rows, read_table
 
 
@@ -39,12 +39,33 @@ class Tables:
     def production_id(self) -> int:
         return production_model_id(self.model_registry)
 
-    def linear_model(self, model_id: int | None = None) -> LinearModel:
-        return load_linear_model(self.model_registry, self.scaler_fits, self.model_weights, model_id, FEATURES)
+    def has_production(self) -> bool:
+        return not self.model_registry.where(F.col("stage") == "Production").isEmpty()
+
+    def models(self, model_ids: list[int] | None = None) -> dict[int, StoredModel]:
+        """Registered models with weights, linear or network, by id."""
+        return load_models(self.model_registry, self.scaler_fits, self.model_weights, self.network_weights, FEATURES, model_ids)
+
+    def model(self, model_id: int | None = None) -> StoredModel:
+        """One registered model, the one in production by default."""
+        wanted = self.production_id() if model_id is None else model_id
+        found = self.models([wanted])
+        if wanted not in found:
+            raise LookupError(f"model {wanted} is not in the registry or has no weights")
+        return found[wanted]
 
     def vocabulary(self, model_id: int | None = None) -> list[str]:
-        mid = self.production_id() if model_id is None else model_id
-        return list(self.model_registry.where(F.col("model_id") == mid).first()["classes"])
+        """The classes of a model; by default those in production, or the newest ones if none is."""
+        rows = self.model_registry
+        if model_id is not None:
+            rows = rows.where(F.col("model_id") == model_id)
+        order = [F.desc(F.coalesce(F.col("stage") == "Production", F.lit(False))), F.desc("version"), F.desc("model_id")]
+        if model_id is None and not self.has_production():
+            order = [F.desc("registered_at"), F.desc("model_id")]
+        row = rows.orderBy(*order).first()
+        if row is None:
+            raise LookupError("the registry has no such model")
+        return list(row["classes"])
 
 
 # SQL fragment shared by reference queries: the production model row.

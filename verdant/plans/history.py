@@ -89,7 +89,7 @@ def client_quality_report(spark: SparkSession, root: str) -> DataFrame:
     scores are null.  Several labels of one input all count.
     """
     t = Tables(spark, root)
-    model, by = t.linear_model(), ["client_key", "month"]
+    model, by = t.model(), ["client_key", "month"]
     inputs = t.inputs(["client_key", "logged_at", *FEATURES])
     month = F.date_trunc("month", "logged_at").cast(inputs.schema["logged_at"].dataType)
     inputs = inputs.withColumn("month", month).drop("logged_at")

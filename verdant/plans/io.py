@@ -42,19 +42,18 @@ def profile_io(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_bundle_io(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
-    """Save a linear model bundle, refuse to save over it, reload it and score the inputs."""
+    """Save a model's bundle, refuse to save over it, reload it and score the inputs."""
     t = Tables(spark, root)
-    model = t.linear_model(model_id)
-    schema = t.feature_schema.where(F.col("model_id") == model.model_id).dropDuplicates(["feature"])
-    path = f"{run_folder(spark, 'bundle')}/{model.name or 'model'}-{model.model_id}"
-    stores.save_linear_bundle(spark, model, schema, path)
+    model = t.model(model_id)
+    path = run_folder(spark, "bundle")
+    stores.save_bundles(spark, [model], t.feature_schema, path)
     try:
-        stores.save_linear_bundle(spark, model, schema, path)
+        stores.save_bundles(spark, [model], t.feature_schema, path)
     except AnalysisException:
         pass
     else:
         raise RuntimeError(f"saving over the existing bundle {path} was not refused")
-    reloaded = stores.load_linear_bundle(spark, path)
+    reloaded = stores.load_bundles(spark, path)[model.model_id]
     out = predict_outputs_frame(t.inputs(FEATURES), reloaded, ("classes", "probabilities"))
     return out.select("seq", F.col("classes").alias("predicted_class"), "probabilities")
 

@@ -8,11 +8,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import scaling, training
+from verdant.operators import candidates, scaling, training
 from verdant.operators.validation import infer_schema
 from verdant.plans.common import Tables
 from verdant.session import run_folder
-from verdant.sources import stores
+from verdant.sources import registry, stores
 from verdant.tables import FEATURES, LABEL, distinct_rows
 
 SEED = 1
@@ -147,77 +147,6 @@ def epoch_metrics(
     return spark.createDataFrame(rows, schema)
 
 
-def _mlp_scores(model: training.MLP) -> list:
-    """Output-layer logits of the network as column expressions."""
-    d, h, k = len(model.features), model.hidden, len(model.classes)
-    w1, b1, w2, b2 = training._unpack(np.asarray(model.theta), d, h, k)
-    hidden = []
-    for j in range(h):
-        z = F.lit(float(b1[j]))
-        for i, f in enumerate(model.features):
-            z = z + F.lit(float(w1[i, j])) * F.col(f)
-        hidden.append(F.greatest(F.lit(0.0), z))
-    out = []
-    for c in range(k):
-        z = F.lit(float(b2[c]))
-        for j in range(h):
-            z = z + F.lit(float(w2[j, c])) * hidden[j]
-        out.append(z)
-    return out
-
-
-def _network_rows(model: training.MLP) -> list[tuple[int, str, str, float]]:
-    """Weights of a network as ``layer, unit, term, weight``."""
-    w1, b1, w2, b2 = training._unpack(np.asarray(model.theta), len(model.features), model.hidden, len(model.classes))
-    units = [f"h{j}" for j in range(model.hidden)]
-    layers = ((1, units, model.features, w1, b1), (2, model.classes, units, w2, b2))
-    return [
-        (layer, unit, term, float(weight))
-        for layer, outputs, inputs, w, b in layers
-        for j, unit in enumerate(outputs)
-        for term, weight in (*zip(inputs, w[:, j]), ("intercept", b[j]))
-    ]
-
-
-def _stored_network(rows: list, classes: list[str]) -> training.MLP:
-    """The network whose weights ``_network_rows`` has written."""
-    known = {(r["layer"], r["unit"], r["term"]): r["weight"] for r in rows}
-    units = sorted({r["unit"] for r in rows if r["layer"] == 1})
-    theta = [
-        *(known.get((1, u, f), 0.0) for f in FEATURES for u in units),
-        *(known.get((1, u, "intercept"), 0.0) for u in units),
-        *(known.get((2, c, u), 0.0) for u in units for c in classes),
-        *(known.get((2, c, "intercept"), 0.0) for c in classes),
-    ]
-    return training.MLP(tuple(classes), FEATURES, len(units), tuple(theta))
-
-
-def _network_predictions(df: DataFrame, model: training.MLP) -> DataFrame:
-    probs = F.array(*training.softmax_columns(_mlp_scores(model)))
-    return df.withColumn("_p", probs).withColumn("pred_id", (F.array_position("_p", F.array_max("_p")) - 1).cast("int"))
-
-
-def _production_f1(t: Tables, test: DataFrame, classes: list[str]) -> float | None:
-    """Macro F1 of the production model, linear or network, on unscaled test rows; null if no weights are stored."""
-    model_id = t.production_id()
-    weights = t.network_weights.where(F.col("model_id") == model_id).collect()
-    if weights:
-        kind = t.model_registry.where(F.col("model_id") == model_id).first()["scaler"]
-        fits = t.scaler_fits.where(F.col("model_id") == model_id).collect()
-        stats = {r["feature"]: {s: r[f"fit_{s}"] for s in ("min", "max", "mean", "std")} for r in fits}
-        scaled = scaling.from_statistics(kind, stats, FEATURES).transform(test)
-        scored = _network_predictions(scaled, _stored_network(weights, classes))
-    elif t.model_weights.where(F.col("model_id") == model_id).isEmpty():
-        return None
-    else:
-        scored = t.linear_model().predict(test).withColumnRenamed("class_ids", "pred_id")
-    return _macro_f1(_confusion(scored.where(F.col("pred_id").isNotNull()), k=len(classes)))
-
-
-def _macro_f1(conf: np.ndarray) -> float | None:
-    return training.confusion_summary(conf)["macro_f1"]
-
-
 def train_and_publish(
     spark: SparkSession, root: str, seed: int = SEED, test_size: float = TEST_SIZE, settings=training.MLPSettings()
 ) -> DataFrame:
@@ -225,82 +154,44 @@ def train_and_publish(
     select the best and promote it against production.
 
     Stored under the run folder: the train and test splits, the training
-    profile and inferred schema, each fitted model, and the registry tables
-    with the selected model appended as production version + 1.  Its stage is
-    'Production' if it was promoted and null if not.  The new rows of
-    ``scaler_fits``, ``model_weights`` and ``network_weights`` let it be loaded
-    like any registered model.
-
-    Features are clipped to quantiles of the training rows: a few impossible
-    values would otherwise decide the linear models.
+    profile and inferred schema, a bundle of each fitted model, and the registry
+    tables with the selected model appended as production version + 1.  Its
+    stage is 'Production' if it was promoted and null if not.  Every scoring job
+    can load it from there, linear or network.  Without a production model the
+    best candidate is promoted.
     """
     t = Tables(spark, root)
     folder = run_folder(spark, "train_and_publish")
-    classes, split, scaler, scaled = _prepared(t, True, seed, test_size, "clipped-min-max")
-    k = len(classes)
-    stores.write_split(split, f"{folder}/splits")
+    classes = t.vocabulary()
+    kept = clean_training_rows(distinct_rows(t.label_log), classes).select("seq", *FEATURES, LABEL, "label_id")
+    stores.write_split(training.seeded_split(kept, seed, test_size), f"{folder}/splits")
     train_raw = stores.read_split(spark, f"{folder}/splits", "train")
-    stores.write_profile(
-        stores.summary_profile(train_raw, list(FEATURES), [LABEL]),
-        infer_schema(train_raw, list(FEATURES), LABEL),
-        f"{folder}/training_profile",
-    )
-    data = scaled.select("seq", *FEATURES, "label_id", "split").persist(StorageLevel.MEMORY_AND_DISK)
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
-
-    results = []
-    lr = training.fit_logistic(train, FEATURES, classes)
-    lda = training.fit_lda(train, FEATURES, classes)
-    for name, model in (("logistic_regression", lr), ("linear_discriminant", lda)):
-        conf = _confusion(_linear_predictions(test, model), k=k)
-        results.append((name, training.confusion_summary(conf)["accuracy"], _macro_f1(conf)))
-        spark.createDataFrame(model.rows(), "class string, term string, weight double").write.parquet(
-            f"{folder}/models/{name}/weights"
-        )
-    mlp, _ = training.fit_mlp(data, FEATURES, classes, settings, report=[])
-    conf = _confusion(_network_predictions(test, mlp), k=k)
-    results.append(("mlp_classifier", training.confusion_summary(conf)["accuracy"], _macro_f1(conf)))
-    network = spark.createDataFrame(_network_rows(mlp), "layer int, unit string, term string, weight double")
-    network.write.parquet(f"{folder}/models/mlp_classifier/weights")
-
-    best = max(range(len(results)), key=lambda i: (results[i][2] if results[i][2] is not None else -1.0, -i))
-    prod_f1 = _production_f1(t, stores.read_split(spark, f"{folder}/splits", "test"), classes)
-    sel_f1 = results[best][2]
-    promoted = sel_f1 is not None and prod_f1 is not None and sel_f1 >= prod_f1
-    data.unpersist()
-    split.unpersist()
-
-    reg = t.model_registry
-    algo = results[best][0]
-    prod_version = reg.where(F.col("stage") == "Production").agg(F.max("version")).first()[0]
-    next_id = reg.agg(F.max("model_id")).first()[0] + 1
-    new = spark.createDataFrame(
-        [(next_id, f"aster_{algo}", prod_version + 1, algo, "Production" if promoted else None, scaler.kind, classes)],
-        "model_id bigint, model_name string, version int, algorithm string, stage string, scaler string, "
-        "classes array<string>",
-    ).withColumn("registered_at", F.localtimestamp())
-    if promoted:
-        reg = reg.withColumn("stage", F.when(F.col("stage") == "Production", F.lit("Archived")).otherwise(F.col("stage")))
-    reg.unionByName(new).write.parquet(f"{folder}/model_registry.parquet")
-    fits = spark.createDataFrame(
-        [(next_id, f, scaler.shift[j], scaler.shift[j] + scaler.divisor[j]) for j, f in enumerate(FEATURES)],
-        "model_id bigint, feature string, fit_min double, fit_max double",
-    )
-    t.scaler_fits.unionByName(fits, allowMissingColumns=True).write.parquet(f"{folder}/scaler_fits.parquet")
-    linear = {"logistic_regression": lr, "linear_discriminant": lda}.get(algo)
-    weights = spark.createDataFrame(
-        [(next_id, c, term, w) for c, term, w in (linear.rows() if linear else []) if term != "prior"],
-        "model_id bigint, class_name string, term string, weight double",
-    )
-    t.model_weights.unionByName(weights).write.parquet(f"{folder}/model_weights.parquet")
-    network = network.withColumn("model_id", F.lit(next_id)).where(F.lit(linear is None))
-    t.network_weights.unionByName(network).write.parquet(f"{folder}/network_weights.parquet")
+    profile = stores.summary_profile(train_raw, list(FEATURES), [LABEL])
+    schema = infer_schema(train_raw, list(FEATURES), LABEL)
+    stores.write_profile(profile, schema, f"{folder}/training_profile")
+
+    counted = spark.read.parquet(f"{folder}/splits").groupBy(*FEATURES, "label_id", "split").agg(F.count("*").alias("n"))
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    next_id = t.model_registry.agg(F.max("model_id")).first()[0] + 1
+    fitted = candidates.fit_candidates(counted, FEATURES, classes, settings, next_id)
+    best = candidates.best_candidate(fitted)
+    promoted = best.macro_f1 is not None and (not t.has_production() or at_least_production(t, best, counted, classes))
+    counted.unpersist()
+    for c in fitted:
+        stores.save_bundles(spark, [c.model], t.feature_schema, f"{folder}/models/{c.algorithm}", stores.read_profile(spark, f"{folder}/training_profile")[0])
+    registry.publish(spark, {name: getattr(t, name) for name in registry.TABLES}, best.model, best.algorithm, promoted, folder)
     rows = [
-        (name, acc, f1, i == best, ("promoted" if promoted else "rejected") if i == best else None)
-        for i, (name, acc, f1) in enumerate(results)
+        (c.algorithm, c.accuracy, c.macro_f1, c is best, ("promoted" if promoted else "rejected") if c is best else None) for c in fitted
     ]
     spark.createDataFrame(
         rows, "algorithm string, test_accuracy double, test_macro_f1 double, selected boolean, decision string"
     ).write.parquet(f"{folder}/candidates")
     return spark.read.parquet(f"{folder}/candidates")
+
+
+def at_least_production(t: Tables, best: candidates.Candidate, counted: DataFrame, classes: list[str]) -> bool:
+    """Whether the candidate scores at least as well as the production model on the ``test`` rows."""
+    held_out = counted.where(F.col("split") == "test")
+    found = candidates.confusions(held_out, {"production": t.model()}, len(classes))["production"]
+    champion = training.confusion_summary(found)["macro_f1"]
+    return best.macro_f1 is not None and (champion is None or best.macro_f1 >= champion)

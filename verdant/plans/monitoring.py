@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from verdant.functions.columns import class_id
 from verdant.operators import drift, metrics
 from verdant.operators.profile import long_values
-from verdant.operators.scoring import LinearModel
+from verdant.operators.scoring import StoredModel
 from verdant.plans.common import Tables
 from verdant.session import checkpointed
 from verdant.plans.logs import keyed_positions
@@ -120,7 +120,7 @@ def window_data_monitor(spark: SparkSession, root: str, size: int = DATA_WINDOW)
     )
 
 
-def gate_rows(rows: DataFrame, model: LinearModel, by: list[str], threshold: float = GATE) -> DataFrame:
+def gate_rows(rows: DataFrame, model: StoredModel, by: list[str], threshold: float = GATE) -> DataFrame:
     """Score labelled rows with ``model`` and gate macro F1 per group.
 
     Rows with a missing feature or a label outside the vocabulary are
@@ -145,7 +145,7 @@ def performance_windows(t: Tables, size: int = PERFORMANCE_WINDOW, threshold: fl
     log = keyed_positions(t.label_log, ["input_seq", *FEATURES, LABEL])
     offset = log.where(F.col("input_seq").isNull()).count()
     windows = windowed(log, size, offset)
-    gated = gate_rows(windows, t.linear_model(), ["window_id"], threshold)
+    gated = gate_rows(windows, t.model(), ["window_id"], threshold)
     bounds = windows.select("window_id", "start_seq", "end_seq").distinct()
     return bounds.join(gated, "window_id", "left").select(
         "window_id",
@@ -179,13 +179,13 @@ def skew_windows(t: Tables, size: int = DATA_WINDOW, threshold: float = GATE) ->
         summarise_windows(per_feature).where(~F.col("skew_ok")).select("window_id", "start_seq", "end_seq"), t.spark
     )
     rows = windows.join(skewed.select("window_id"), "window_id", "left_semi")
-    evaluated = evaluate_when_labelled(rows, t.labels(), t.linear_model(), threshold)
+    evaluated = evaluate_when_labelled(rows, t.labels(), t.model(), threshold)
     return skewed.join(evaluated, "window_id", "left").select(
         "window_id", "start_seq", "end_seq", "n_labelled", "status", "n_rows", "macro_f1", "verdict"
     )
 
 
-def evaluate_when_labelled(rows: DataFrame, label_log: DataFrame, model: LinearModel, threshold: float = GATE) -> DataFrame:
+def evaluate_when_labelled(rows: DataFrame, label_log: DataFrame, model: StoredModel, threshold: float = GATE) -> DataFrame:
     """Gate ``model`` on each window of ``rows`` whose inputs all have labels.
 
     ``rows`` carry ``window_id, seq`` and the features; labels join by

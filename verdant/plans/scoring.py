@@ -48,13 +48,13 @@ def predict_outputs_frame(
 def predict_proba(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
     """K class probabilities per serving row from a stored linear model."""
     t = Tables(spark, root)
-    return predict_outputs_frame(t.inputs(FEATURES), t.linear_model(model_id), ("probabilities",))
+    return predict_outputs_frame(t.inputs(FEATURES), t.model(model_id), ("probabilities",))
 
 
 def predict_classes(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
     """Highest-probability class per serving row, first class winning ties."""
     t = Tables(spark, root)
-    out = predict_outputs_frame(t.inputs(FEATURES), t.linear_model(model_id), ("classes",))
+    out = predict_outputs_frame(t.inputs(FEATURES), t.model(model_id), ("classes",))
     return out.withColumnRenamed("classes", "predicted_class")
 
 
@@ -63,7 +63,7 @@ def predict_outputs(
 ) -> DataFrame:
     """All prediction outputs per serving row, or the requested subset."""
     t = Tables(spark, root)
-    return predict_outputs_frame(t.inputs(FEATURES), t.linear_model(model_id), keys)
+    return predict_outputs_frame(t.inputs(FEATURES), t.model(model_id), keys)
 
 
 _SRC_INPUTS = "src AS (SELECT seq AS src_id, * FROM (SELECT DISTINCT * FROM input_log))"
@@ -92,7 +92,7 @@ def predict_validated(
     never stop scoring: both kinds of rows come out of one job.
     """
     t = Tables(spark, root)
-    model = t.linear_model(model_id)
+    model = t.model(model_id)
     batch = t.inputs().where(
         (F.col("logged_at") >= F.lit(start).cast("timestamp_ntz"))
         & (F.col("logged_at") < F.lit(end).cast("timestamp_ntz"))
@@ -122,7 +122,7 @@ def pseudo_label(spark: SparkSession, root: str) -> DataFrame:
     the label log's ``input_seq``; the teacher's class becomes ``species``.
     """
     t = Tables(spark, root)
-    model = t.linear_model()
+    model = t.model()
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & present(f)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.ordering import dense_positions
-from verdant.operators.scoring import LinearModel
+from verdant.operators.scoring import StoredModel
 from verdant.plans.common import Tables
 from verdant.session import run_folder
 from verdant.sources.requests import request_rows
@@ -16,7 +16,7 @@ from verdant.tables import FEATURES, distinct_rows
 OUTPUT_COLUMNS = ("request_id", "pos", "model_id", "predicted_class", "probabilities")
 
 
-def score_requests(payloads: DataFrame, model: LinearModel) -> tuple[DataFrame, DataFrame]:
+def score_requests(payloads: DataFrame, model: StoredModel) -> tuple[DataFrame, DataFrame]:
     """Parsed and scored rows, and quarantined bodies, for a batch of payloads.
 
     Scored rows keep the request columns, the features and the model's
@@ -41,7 +41,7 @@ def serve_request_batches(spark: SparkSession, root: str) -> DataFrame:
     stamped on each row; and serving anomalies per daily batch.
     """
     t = Tables(spark, root)
-    model = t.linear_model()
+    model = t.model()
     folder = run_folder(spark, "serving")
     scored, bad = score_requests(distinct_rows(t.request_payloads), model)
     bad.write.parquet(f"{folder}/quarantine")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.columns import present, value_or_null
 from verdant.operators.scaling import Scaler
-from verdant.operators.scoring import LinearModel
+from verdant.operators.scoring import Layer, LinearModel, NetworkModel, StoredModel
 
 PROFILE_COLUMNS = ("feature", "num_examples", "num_missing", "mean", "std_dev", "min", "max")
 
@@ -79,56 +79,91 @@ def read_split(spark: SparkSession, folder: str, value: str, split: str = "split
     return spark.read.parquet(folder).where(F.col(split) == value)
 
 
+#: One row for each part of a bundle: what it belongs to, its name and place, and its value.
 BUNDLE_SCHEMA = (
-    "component string, name string, position int, term string, value double, "
-    "second double, strings array<string>"
+    "model_id bigint, component string, name string, position int, term string, value double, text string, strings array<string>"
 )
 
 
-def save_linear_bundle(spark: SparkSession, model: LinearModel, schema: DataFrame | None, path: str) -> None:
-    """Save scaler, weights, vocabulary and schema as one table at ``path``.
+def bundle_rows(model: StoredModel, settings: dict[str, str]) -> list[tuple]:
+    """A model's scaler, layers and evaluation settings as rows of a bundle."""
 
-    The table is written with ``errorifexists``: saving over an existing
-    bundle fails instead of mixing two models.
+    def row(component: str, name: str | None, position: int, term: str | None = None, value: float | None = None, text: str | None = None):
+        return model.model_id, component, name, position, term, value, text, None
+
+    rows = [row("model", model.name, model.version or 0, text=model.scaler.kind)]
+    rows += [row("class", c, i) for i, c in enumerate(model.classes)]
+    for j, f in enumerate(model.features):
+        rows += [row("scaler", f, j, "shift", model.scaler.shift[j]), row("scaler", f, j, "divisor", model.scaler.divisor[j])]
+    for number, layer in enumerate(model.layers):
+        for unit, (intercept, weights) in enumerate(zip(layer.intercepts, layer.weights)):
+            rows += [row("layer", str(number), unit, str(term), float(w)) for term, w in enumerate((intercept, *weights))]
+    return rows + [row("evaluation", name, 0, text=value) for name, value in settings.items()]
+
+
+def save_bundles(
+    spark: SparkSession,
+    models: list[StoredModel],
+    schemas: DataFrame,
+    path: str,
+    profile: DataFrame | None = None,
+    settings: dict[str, str] | None = None,
+) -> None:
+    """Save each model with its data schema, the profile of its training data and how it is evaluated.
+
+    ``schemas`` has a row for each ``model_id`` and ``feature``.  The bundles are
+    the folders ``model_id=...`` in ``path``.  Saving over existing bundles
+    fails instead of mixing two models.
     """
-    rows = [("meta", model.scaler.kind, model.model_id, model.name, None, None, None)]
-    rows += [("class", c, i, None, None, None, None) for i, c in enumerate(model.classes)]
-    rows += [
-        ("scaler", f, j, None, model.scaler.shift[j], model.scaler.divisor[j], None)
-        for j, f in enumerate(model.scaler.features)
-    ]
-    for k, c in enumerate(model.classes):
-        rows.append(("weight", c, k, "intercept", model.intercepts[k], None, None))
-        rows += [("weight", c, k, f, model.weights[k][j], None, None) for j, f in enumerate(model.features)]
-    bundle = spark.createDataFrame(rows, BUNDLE_SCHEMA)
-    if schema is not None:
-        sch = schema.select(
-            F.lit("schema").alias("component"),
+    ids = spark.createDataFrame([(m.model_id,) for m in models], "model_id bigint")
+    bundle = spark.createDataFrame([r for m in models for r in bundle_rows(m, settings or {})], BUNDLE_SCHEMA)
+    nothing = F.lit(None)
+    schema = schemas.dropDuplicates(["model_id", "feature"]).join(F.broadcast(ids), "model_id", "left_semi").select(
+        "model_id",
+        F.lit("schema").alias("component"),
+        F.col("feature").alias("name"),
+        nothing.cast("int").alias("position"),
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("term"), F.col(c).cast("double").alias("value")) for c in ("min_fraction", "skew_threshold", "drift_threshold")])
+        ),
+        F.col("type").alias("text"),
+        F.col("domain").alias("strings"),
+    )
+    bundle = bundle.unionByName(schema)
+    if profile is not None:
+        numbers = [c for c in PROFILE_COLUMNS if c != "feature"]
+        stats = profile.select(
+            F.lit("profile").alias("component"),
             F.col("feature").alias("name"),
-            F.lit(None).cast("int").alias("position"),
-            F.col("type").alias("term"),
-            F.col("min_fraction").cast("double").alias("value"),
-            F.col("skew_threshold").cast("double").alias("second"),
-            F.coalesce(F.col("domain"), F.array().cast("array<string>")).alias("strings"),
+            F.inline(F.array(*[F.struct(F.lit(c).alias("term"), F.col(c).cast("double").alias("value")) for c in numbers])),
         )
-        bundle = bundle.unionByName(sch)
-    bundle.coalesce(1).write.mode("errorifexists").parquet(path)
-
-
-def load_linear_bundle(spark: SparkSession, path: str) -> LinearModel:
-    """Rebuild the model saved by ``save_linear_bundle``."""
-    rows = spark.read.parquet(path).where(F.col("component") != "schema").collect()
-    meta = next(r for r in rows if r["component"] == "meta")
-    classes = tuple(r["name"] for r in sorted((r for r in rows if r["component"] == "class"), key=lambda r: r["position"]))
-    sc = sorted((r for r in rows if r["component"] == "scaler"), key=lambda r: r["position"])
-    feats = tuple(r["name"] for r in sc)
-    scaler = Scaler(meta["name"], feats, tuple(r["value"] for r in sc), tuple(r["second"] for r in sc))
-    w = {(r["name"], r["term"]): r["value"] for r in rows if r["component"] == "weight"}
-    return LinearModel(
-        model_id=int(meta["position"]),
-        classes=classes,
-        scaler=scaler,
-        intercepts=tuple(w[(c, "intercept")] for c in classes),
-        weights=tuple(tuple(w[(c, f)] for f in feats) for c in classes),
-        name=meta["term"] or "",
-    )
+        # A profile has one row for each feature, and a registry few models.
+        bundle = bundle.unionByName(stats.crossJoin(F.broadcast(ids)), allowMissingColumns=True)
+    bundle.repartition("model_id").write.mode("errorifexists").partitionBy("model_id").parquet(path)
+
+
+def load_bundles(spark: SparkSession, path: str) -> dict[int, StoredModel]:
+    """The models saved by ``save_bundles``, by id."""
+    parts: dict[int, dict[str, list]] = {}
+    bundle = spark.read.schema(BUNDLE_SCHEMA).parquet(path)
+    for r in bundle.where(F.col("component").isin("model", "class", "scaler", "layer")).orderBy("position").collect():
+        parts.setdefault(r["model_id"], {}).setdefault(r["component"], []).append(r)
+    models: dict[int, StoredModel] = {}
+    for model_id, part in sorted(parts.items()):
+        (about,) = part["model"]
+        shift, divisor = ([r for r in part["scaler"] if r["term"] == term] for term in ("shift", "divisor"))
+        scaler = Scaler(about["text"], tuple(r["name"] for r in shift), tuple(r["value"] for r in shift), tuple(r["value"] for r in divisor))
+        layers = []
+        for number in sorted({r["name"] for r in part["layer"]}, key=int):
+            units: dict[int, dict[int, float]] = {}
+            for r in part["layer"]:
+                if r["name"] == number:
+                    units.setdefault(r["position"], {})[int(r["term"])] = r["value"]
+            rows = [[unit[i] for i in sorted(unit)] for _, unit in sorted(units.items())]
+            layers.append(Layer(tuple(r[0] for r in rows), tuple(tuple(r[1:]) for r in rows)))
+        known = model_id, tuple(r["name"] for r in part["class"]), scaler
+        named = {"name": about["name"] or "", "version": about["position"]}
+        models[model_id] = (
+            LinearModel(*known, layers[0].intercepts, layers[0].weights, **named) if len(layers) == 1 else NetworkModel(*known, tuple(layers), **named)
+        )
+    return models

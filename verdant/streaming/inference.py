@@ -81,7 +81,7 @@ class InferenceBatches:
         spark = batch.sparkSession
         seen = earlier_batches(spark, f"{self.out}/requests", batch_id, "request_id bigint, batch_id bigint")
         fresh = batch.dropDuplicates(["request_id"]).join(seen.select("request_id"), "request_id", "left_anti")
-        model = Tables(spark, self.model_root).linear_model()
+        model = Tables(spark, self.model_root).model()
         scored, bad = score_requests(fresh, model)
         write_batch_partition(scored, f"{self.out}/scored", batch_id)
         write_batch_partition(bad, f"{self.out}/quarantine", batch_id)

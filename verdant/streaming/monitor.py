@@ -168,7 +168,7 @@ class MonitorBatches:
         skewed = results.where(F.col("skew_anomaly")).select("window_id").distinct()
         candidates = skewed.unionByName(pending).distinct()
         rows = log.join(candidates, "window_id", "left_semi").select("window_id", "seq", *FEATURES)
-        evaluated = evaluate_when_labelled(rows, t.labels(), t.linear_model(), self.threshold)
+        evaluated = evaluate_when_labelled(rows, t.labels(), t.model(), self.threshold)
         return evaluated.withColumn("retrain", F.coalesce(F.col("verdict") == "fail", F.lit(False)))
 
 
