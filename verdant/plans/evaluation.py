@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from verdant.operators import metrics
 from verdant.operators.distances import linf_distance
 from verdant.plans.common import Tables
-from verdant.session import checkpointed, run_folder
+from verdant.session import checkpointed, run_folder, work_root
 from verdant.tables import distinct_rows
 
 BY = ["model_id"]
@@ -296,14 +296,15 @@ def _registry_row(t: Tables, cond, order) -> dict | None:
     return r.asDict() if r is not None else None
 
 
-def champion_challenger(spark: SparkSession, root: str) -> DataFrame:
+def champion_challenger(spark: SparkSession, root: str, decisions: str | None = None) -> DataFrame:
     """Compare the newest staged model with production on shared holdout rows.
 
     The challenger is promoted when there is no champion or when it scores
     at least as well (ties promote); it then becomes the champion's version
-    plus one.  The decision is appended to a promotions table and the
-    registry is rewritten with the promoted model marked Production, both
-    under the run's work folder.
+    plus one.  The decision is appended to one table for all runs, the folder
+    ``decisions`` or else ``promotions`` in the work folder.  The registry is
+    rewritten under the run's folder, with the promoted model in production
+    under its new version.
     """
     t = Tables(spark, root)
     challenger = _registry_row(t, F.col("stage") == "Staging", [F.desc("registered_at"), F.desc("model_id")])
@@ -328,15 +329,18 @@ def champion_challenger(spark: SparkSession, root: str) -> DataFrame:
         out.append(("champion", champion["model_id"], cp_score, None, None))
     result = spark.createDataFrame(out, "role string, model_id bigint, score double, decision string, new_version int")
     folder = run_folder(spark, "champion_challenger")
-    result.withColumn("decided_at", F.current_timestamp()).write.mode("append").parquet(f"{folder}/promotions")
+    decisions = decisions or f"{work_root(spark)}/verdant/promotions"
+    run = folder.rpartition("/")[2]
+    result.withColumns({"decided_at": F.current_timestamp(), "run": F.lit(run)}).write.mode("append").parquet(decisions)
     if promoted:
         stage = (
             F.when(F.col("model_id") == challenger["model_id"], F.lit("Production"))
             .when(F.col("stage") == "Production", F.lit("Archived"))
             .otherwise(F.col("stage"))
         )
-        t.model_registry.withColumn("stage", stage).write.parquet(f"{folder}/model_registry")
-    return spark.read.parquet(f"{folder}/promotions").select(*result.columns)
+        version = F.when(F.col("model_id") == challenger["model_id"], F.lit(new_version)).otherwise(F.col("version"))
+        t.model_registry.withColumns({"stage": stage, "version": version}).write.parquet(f"{folder}/model_registry.parquet")
+    return spark.read.parquet(decisions).where(F.col("run") == run).select(*result.columns)
 
 
 def eval_result_io(spark: SparkSession, root: str) -> DataFrame:

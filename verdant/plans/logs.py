@@ -181,8 +181,7 @@ def label_delay_report(spark: SparkSession, root: str, quantiles=(0.5, 0.9)) ->
         .agg(F.min("labelled_at").alias("labelled_at"))
     )
     rows = (
-        t.inputs()
-        .select("seq", "logged_at")
+        t.inputs(["logged_at"])
         .join(first, "seq", "left")
         .withColumn("week", F.date_trunc("week", "logged_at").cast("timestamp_ntz"))
         .withColumn(
@@ -248,7 +247,7 @@ def gaussian_perturb(
 ) -> DataFrame:
     """Each feature plus its own normal draw, fixed by seed, seq and feature."""
     t = Tables(spark, root)
-    return t.inputs().select(
+    return t.inputs(FEATURES).select(
         "seq",
         *[(F.col(f) + F.lit(mean) + F.lit(s) * normal(seed, "seq", F.lit(f))).alias(f) for f, s in zip(FEATURES, std)],
     )

@@ -28,6 +28,9 @@ NUMERIC = list(FEATURES)
 DATA_WINDOW = 1000
 PERFORMANCE_WINDOW = 3000
 GATE = 0.85
+RETRAIN_SIGNAL = (
+    "retrain boolean, periodic_windows bigint, periodic_failed bigint, skew_evaluated bigint, skew_failed bigint, skew_pending bigint"
+)
 
 
 def windowed(log: DataFrame, size: int, offset: int = 0) -> DataFrame:
@@ -142,9 +145,9 @@ def gate_rows(rows: DataFrame, model: StoredModel, by: list[str], threshold: flo
 
 
 def performance_windows(t: Tables, size: int = PERFORMANCE_WINDOW, threshold: float = GATE) -> DataFrame:
-    log = keyed_positions(t.label_log, ["input_seq", *FEATURES, LABEL])
-    offset = log.where(F.col("input_seq").isNull()).count()
-    windows = windowed(log, size, offset)
+    # Seed rows, which label no input, enter no window.
+    log = keyed_positions(t.label_log.where(F.col("input_seq").isNotNull()), [*FEATURES, LABEL])
+    windows = checkpointed(windowed(log, size).select("window_id", "start_seq", "end_seq", *FEATURES, LABEL), t.spark)
     gated = gate_rows(windows, t.model(), ["window_id"], threshold)
     bounds = windows.select("window_id", "start_seq", "end_seq").distinct()
     return bounds.join(gated, "window_id", "left").select(
@@ -220,9 +223,12 @@ def skew_triggered_eval(spark: SparkSession, root: str, size: int = DATA_WINDOW)
 def retrain_signal(spark: SparkSession, root: str) -> DataFrame:
     """Whether to retrain: true iff a periodic or skew-triggered evaluation fails.
 
-    Skewed windows that are still pending never trigger retraining.
+    Skewed windows that are still pending never trigger retraining.  Without a
+    production model nothing can be evaluated, and a model must be trained.
     """
     t = Tables(spark, root)
+    if not t.has_production():
+        return spark.createDataFrame([(True, 0, 0, 0, 0, 0)], RETRAIN_SIGNAL)
     periodic = performance_windows(t).select(F.lit("periodic").alias("source"), "window_id", "verdict")
     skewed = skew_windows(t).persist()
     triggered = skewed.where(F.col("status") == "evaluated").select(

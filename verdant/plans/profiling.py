@@ -245,14 +245,13 @@ def class_pair_density(spark: SparkSession, root: str, buckets: int = 10) -> Dat
 def class_feature_density(spark: SparkSession, root: str, points: int = 50) -> DataFrame:
     """Gaussian kernel density of each feature within each class on a 50-point grid.
 
-    Bandwidth ``s * n^(-1/5)`` with the population deviation.  The grid
-    (50 points per feature) is exploded per value row and averaged by group:
-    the work is linear in rows and the partial aggregation keeps the
-    shuffle to groups times points.
+    Bandwidth ``s * n^(-1/5)`` with the population deviation.  Equal values are
+    counted first, and the grid is exploded for each different value only.
     """
     t = Tables(spark, root)
     ll = t.label_log
     vals = profile.long_values(ll.where(F.col("species").isNotNull()), list(FEATURES), ["species"])
+    counted = vals.groupBy("species", "feature", "value").agg(F.count("*").alias("times"))
     grid_rng = vals.groupBy("feature").agg(
         F.min("value").alias("g_lo"), F.max("value").alias("g_hi")
     )
@@ -262,12 +261,12 @@ def class_feature_density(spark: SparkSession, root: str, points: int = 50) -> D
     step = (F.col("g_hi") - F.col("g_lo")) / F.lit(float(points - 1))
     kern = F.lit(1.0 / math.sqrt(2 * math.pi))
     return (
-        vals.join(groups, ["species", "feature"])
+        counted.join(groups, ["species", "feature"])
         .join(F.broadcast(grid_rng), "feature")
-        .select("species", "feature", "value", "h", "g_lo", "g_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+        .select("species", "feature", "value", "times", "n", "h", "g_lo", "g_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
         .withColumn("grid", F.when(F.col("point") == points - 1, F.col("g_hi")).otherwise(F.col("g_lo") + F.col("point") * step))
-        .groupBy("species", "feature", "point", "grid", "h")
-        .agg(F.avg(F.exp(-F.pow((F.col("grid") - F.col("value")) / F.col("h"), 2) / 2)).alias("_k"))
+        .groupBy("species", "feature", "point", "grid", "h", "n")
+        .agg((F.sum(F.col("times") * F.exp(-F.pow((F.col("grid") - F.col("value")) / F.col("h"), 2) / 2)) / F.col("n")).alias("_k"))
         .select("species", "feature", F.col("point").cast("int"), "grid", (F.col("_k") * kern / F.col("h")).alias("density"))
     )
 

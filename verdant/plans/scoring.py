@@ -93,7 +93,7 @@ def predict_validated(
     """
     t = Tables(spark, root)
     model = t.model(model_id)
-    batch = t.inputs().where(
+    batch = t.inputs(["logged_at", *FEATURES]).where(
         (F.col("logged_at") >= F.lit(start).cast("timestamp_ntz"))
         & (F.col("logged_at") < F.lit(end).cast("timestamp_ntz"))
     )
@@ -127,7 +127,7 @@ def pseudo_label(spark: SparkSession, root: str) -> DataFrame:
     for f in FEATURES:
         complete = complete & present(f)
     labelled = t.label_log.where(F.col("input_seq").isNotNull()).select(F.col("input_seq").alias("seq")).distinct()
-    todo = t.inputs().where(complete).join(labelled, "seq", "left_anti")
+    todo = t.inputs(FEATURES).where(complete).join(labelled, "seq", "left_anti")
     scored = model.predict(todo)
     return scored.select("seq", *FEATURES, F.col("classes").alias("species"))
 
@@ -190,5 +190,5 @@ def custom_estimator(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     train = clean_training_rows(t.label_log.where(F.col("input_seq").isNull()), t.vocabulary())
     est = NearestCentroid.fit(train, FEATURES, "species")
-    scored = score_with_estimator(t.inputs(), est, FEATURES)
+    scored = score_with_estimator(t.inputs(FEATURES), est, FEATURES)
     return scored.select("seq", "probabilities", "classes", "class_ids")

@@ -22,7 +22,7 @@ def score_requests(payloads: DataFrame, model: StoredModel) -> tuple[DataFrame,
     Scored rows keep the request columns, the features and the model's
     id and version.
     """
-    rows, bad = request_rows(payloads, FEATURES, keep=("request_id", "received_at", "client_key"))
+    rows, bad = request_rows(payloads, FEATURES, keep=("request_id", "received_at", "client_key"), needed=("columns", "index", "data"))
     scored = (
         model.predict(rows)
         .withColumn("model_id", F.lit(model.model_id).cast("bigint"))

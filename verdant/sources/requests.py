@@ -16,8 +16,8 @@ from verdant.functions.columns import trim_unicode
 BODY_SCHEMA = "struct<columns: array<string>, index: array<bigint>, data: array<array<string>>>"
 
 
-def parse_bodies(payloads: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_parsed`` and ``reason`` (null for usable bodies).
+def parse_bodies(payloads: DataFrame, body: str = "body", needed: tuple[str, ...] = ("columns", "data")) -> DataFrame:
+    """Add ``_parsed`` and ``reason`` (null for usable bodies, which have all ``needed`` keys).
 
     ``from_json`` turns a cut-off body into nulls and ignores text after the
     object.  Set into an array before one more element, a valid body makes
@@ -26,11 +26,9 @@ def parse_bodies(payloads: DataFrame, body: str = "body") -> DataFrame:
     text = F.regexp_replace(body, r"\s+$", "")
     whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False)) & text.endswith("}")
     parsed = payloads.withColumn("_parsed", F.from_json(F.col(body), BODY_SCHEMA, {"mode": "PERMISSIVE"}))
-    reason = (
-        F.when(~whole | F.col("_parsed").isNull(), F.lit("invalid_json"))
-        .when(F.col("_parsed.columns").isNull(), F.lit("missing_columns"))
-        .when(F.col("_parsed.data").isNull(), F.lit("missing_data"))
-    )
+    reason = F.when(~whole | F.col("_parsed").isNull(), F.lit("invalid_json"))
+    for key in needed:
+        reason = reason.when(F.col(f"_parsed.{key}").isNull(), F.lit(f"missing_{key}"))
     return parsed.withColumn("reason", reason)
 
 
@@ -39,14 +37,14 @@ def _number(cell):
     return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.cast("double"))
 
 
-def request_rows(payloads: DataFrame, features: tuple[str, ...], keep: tuple[str, ...] = ("request_id",)) -> tuple[DataFrame, DataFrame]:
+def request_rows(payloads: DataFrame, features: tuple[str, ...], keep: tuple[str, ...] = ("request_id",), needed: tuple[str, ...] = ("columns", "data")) -> tuple[DataFrame, DataFrame]:
     """One typed row per data row of every parseable body, and the quarantined bodies.
 
     Rows carry ``keep`` columns, ``pos`` (0-based in data), ``row_index``,
     one double per feature and ``extra_columns``.  Quarantined bodies carry
-    ``keep`` columns and ``reason``.
+    ``keep`` columns and ``reason``; bodies without one of the ``needed`` keys are among them.
     """
-    parsed = parse_bodies(payloads)
+    parsed = parse_bodies(payloads, needed=needed)
     good = parsed.where(F.col("reason").isNull())
     bad = parsed.where(F.col("reason").isNotNull()).select(*keep, "reason")
     feats = F.array(*[F.lit(f) for f in features])
