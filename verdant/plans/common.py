@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.functions.columns import trim_unicode
 from verdant.operators.scoring import StoredModel, load_models, production_model_id
-from verdant.tables import FEATURES, distinct_rows, read_table
+from verdant.tables import FEATURES, distinct_rows, read_table, training_rows
 
 
 class Tables:
@@ -63,10 +64,24 @@ class Tables:
         if model_id is None and not self.has_production():
             order = [F.desc("registered_at"), F.desc("model_id")]
         row = rows.orderBy(*order).first()
+        if row is None and model_id is None:
+            return self._seed_classes()
         if row is None:
-            raise LookupError("the registry has no such model")
+            raise LookupError(f"model {model_id} is not in the registry")
         return list(row["classes"])
 
+    def _seed_classes(self, least_share: float = 0.05) -> list[str]:
+        """The labels of the seed rows, for a registry without any model; rare ones are taken for errors."""
+        label = trim_unicode("species")
+        spelled = training_rows(self.label_log).where(label != "").groupBy(F.lower(label).alias("key"), label.alias("name")).count()
+        classes = spelled.groupBy("key").agg(F.max_by("name", F.struct("count", "name")).alias("name"), F.sum("count").alias("n"))
+        total = classes.agg(F.sum("n")).first()[0] or 0
+        # At most one in ``least_share`` labels can be that common.
+        found = sorted(r["name"] for r in classes.where(F.col("n") >= least_share * total).collect())
+        if not found:
+            raise LookupError("neither the registry nor the seed rows have classes")
+        return found
+
 
 # SQL fragment shared by reference queries: the production model row.
 PRODUCTION_SQL = """

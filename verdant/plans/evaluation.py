@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verdant.operators import metrics
+from verdant.operators import configured, metrics
 from verdant.operators.distances import linf_distance
 from verdant.plans.common import Tables
 from verdant.session import checkpointed, run_folder, work_root
@@ -223,6 +223,15 @@ def metric_suite(spark: SparkSession, root: str) -> DataFrame:
     return metric_table(usable, t.model_registry, BY, groups)
 
 
+def configured_evaluation(
+    spark: SparkSession, root: str, wanted: tuple[configured.Metric, ...] = configured.DEFAULT, score: str = "f1"
+) -> DataFrame:
+    """Every scored model by the user's own list of metrics, with the one marked that selects models."""
+    configured.check_metrics(wanted, score)
+    t = Tables(spark, root)
+    return configured.evaluate(distinct_rows(t.scored_rows), t.model_registry, wanted, score)
+
+
 def gate(score: DataFrame, threshold: float = 0.85) -> DataFrame:
     """``verdict``: 'success' when the score reaches the threshold (equality passes)."""
     return score.withColumn(
