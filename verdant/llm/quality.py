@@ -22,7 +22,7 @@ WIDTH, STEP = 8, 4
 #: Longest distance in bytes at which a repeated chunk counts, and the chunks over which repeats are averaged.
 ECHO_REACH, ECHO_SPAN = 40, 24
 #: Chunks held in memory at once; longer texts go piece by piece.
-PIECE = 1 << 18
+PIECE = 1 << 15
 
 
 def _echo(data: np.ndarray, chunks: int) -> np.ndarray:
