@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from verdant.llm.bpe import SPLIT_PATTERN, read_ranks
 from verdant.llm.words import EncodeWords, RankedWords, Words, bytes_and_ends, in_a_row, portions, without_cycle_search
@@ -150,24 +152,34 @@ def _align(texts: pa.Array, known: Vocabularies) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def align_texts(docs: DataFrame, rank_file: str, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with the column ``aligned``: the tokens of each whole text by two tokenizers, side by side.
+def align_texts(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame:
+    """The tokens of each whole ``text`` by two tokenizers, side by side: the columns of ``docs`` but ``text``, and ``aligned``.
 
-    Its fields are ``n_a`` and ``n_b``, the numbers of tokens; ``groups``, such
-    as ``a1,a2|b1;a3|b2,b3``; and ``links``, for each pair of tokens that end
-    together the first id times the size of the second vocabulary, plus the
-    second id.  The byte-level merges of ``rank_file`` get the text after a
-    space, which the model in ``model_file`` adds by itself.  A null or empty
-    text has no tokens; neither has one whose bytes the tokens don't give back.
+    The fields of ``aligned`` are ``n_a`` and ``n_b``, the numbers of tokens;
+    ``groups``, such as ``a1,a2|b1;a3|b2,b3``; and ``links``, for each pair of
+    tokens that end together the first id times the size of the second
+    vocabulary, plus the second id.  The byte-level merges of ``rank_file`` get
+    the text after a space, which the model in ``model_file`` adds by itself.  A
+    null or empty text has no tokens; neither has one whose bytes the tokens
+    don't give back.
     """
+    docs = docs.select(*[c for c in docs.columns if c not in ("text", "aligned")], "text")
 
-    @F.arrow_udf("struct<n_a:long,n_b:long,groups:string,links:array<long>>")
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _vocabularies(rank_file, model_file)
-        with without_cycle_search():
-            return pa.concat_arrays([_align(part, known) for part in portions(texts, 16 << 20)])
-
-    return docs.withColumn("aligned", aligned(F.col(text)))
+        for batch in batches:
+            start = 0
+            for texts in portions(batch["text"], 2 << 20):
+                with without_cycle_search():
+                    found = _align(texts, known)
+                others = batch.slice(start, len(texts)).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*others, found], [*batch.schema.names[:-1], "aligned"])
+                start += len(texts)
+
+    kind = StructType(docs.schema.fields[:-1]).add(
+        "aligned", StructType.fromDDL("n_a long, n_b long, groups string, links array<long>")
+    )
+    return docs.mapInArrow(aligned, kind)
 
 
 def count_links(spark: SparkSession, rows: DataFrame, vocabulary: int, links: str = "links") -> DataFrame:
@@ -185,10 +197,14 @@ def count_links(spark: SparkSession, rows: DataFrame, vocabulary: int, links: st
 
     @F.arrow_udf("struct<n_best:long,count_sum:long>")
     def weigh(lists: pa.Array) -> pa.Array:
-        found = np.searchsorted(known, lists.flatten().to_numpy(zero_copy_only=False))
-        ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))))
-        sums = [np.diff(np.concatenate(([0], np.cumsum(x[found])))[ends]) for x in (best.astype(np.int64), counts)]
-        return pa.StructArray.from_arrays(list(map(pa.array, sums)), ["n_best", "count_sum"])
+        parts = [pa.array([], pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())]))]
+        for start in range(0, len(lists), 500):
+            part = lists.slice(start, 500)
+            found = np.searchsorted(known, part.flatten().to_numpy(zero_copy_only=False))
+            ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))))
+            sums = [np.diff(np.concatenate(([0], np.cumsum(x[found])))[ends]) for x in (best.astype(np.int64), counts)]
+            parts.append(pa.StructArray.from_arrays(list(map(pa.array, sums)), ["n_best", "count_sum"]))
+        return pa.concat_arrays(parts)
 
     return rows.withColumn("_weighed", weigh(links)).select("*", "_weighed.*").drop("_weighed")
 
