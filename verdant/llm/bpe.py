@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 #: The split pattern published with the rank files: each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and encoded pieces that a worker keeps before it starts either table anew.
-KEPT_STATES, KEPT_PIECES = 250_000, 800_000
+KEPT_STATES, KEPT_PIECES = 120_000, 400_000
 DECODE_CHUNK = 4_096
 _BYTES = [bytes((b,)) for b in range(256)]
 
