@@ -89,7 +89,8 @@ def shadow_compare(spark: SparkSession, root: str) -> DataFrame:
     return scored.groupBy("model_id", "client_key", "production_class", "staged_class").agg(F.count("*").alias("n_rows"))
 
 
-_CLASS_SCORES_SQL = f"""
+# SQL fragments shared by reference queries: the class scores of every model for ``src(row, features...)``.
+CLASS_SCORES_SQL = f"""
 cells AS (UNPIVOT src ON {", ".join(FEATURES)} INTO NAME feature VALUE x),
 scaled AS (
   SELECT c.row, m.model_id, c.feature, CASE m.scaler
@@ -117,16 +118,16 @@ class_scores AS (
   GROUP BY ALL
 )"""
 
-_COMPLETE_SQL = " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in FEATURES)
+COMPLETE_SQL = " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in FEATURES)
 
 # Reference SQL for tests: every model's scores and metrics from the registry's tables.
 REGISTRY_BACKTEST_SQL = f"""
 WITH src AS (
   SELECT seq AS row, date_trunc('month', labelled_at)::TIMESTAMP AS month, lower(regexp_replace(species, '^\\s+|\\s+$', '', 'g')) AS label,
     {", ".join(FEATURES)}
-  FROM (SELECT DISTINCT * FROM label_log) WHERE {_COMPLETE_SQL}
+  FROM (SELECT DISTINCT * FROM label_log) WHERE {COMPLETE_SQL}
 ),
-{_CLASS_SCORES_SQL.strip()},
+{CLASS_SCORES_SQL.strip()},
 ranked AS (
   SELECT c.*, list_position(m.classes, class_name) AS k, exp(score - max(score) OVER (PARTITION BY row, model_id)) AS e
   FROM class_scores c JOIN model_registry m USING (model_id)
@@ -155,8 +156,8 @@ FROM usable JOIN f USING (model_id, month) GROUP BY model_id, month
 
 # Reference SQL for tests: pairs of production's and each staged model's class, counted by client.
 SHADOW_COMPARE_SQL = f"""
-WITH src AS (SELECT seq AS row, client_key, {", ".join(FEATURES)} FROM (SELECT DISTINCT * FROM input_log) WHERE {_COMPLETE_SQL}),
-{_CLASS_SCORES_SQL.strip()},
+WITH src AS (SELECT seq AS row, client_key, {", ".join(FEATURES)} FROM (SELECT DISTINCT * FROM input_log) WHERE {COMPLETE_SQL}),
+{CLASS_SCORES_SQL.strip()},
 top AS (
   SELECT c.row, c.model_id, arg_max(c.class_name, (score, -list_position(m.classes, class_name))) AS class
   FROM class_scores c JOIN model_registry m USING (model_id) GROUP BY ALL
