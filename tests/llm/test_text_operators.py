@@ -77,6 +77,14 @@ def test_links_inside_main_are_no_text_and_prose_beside_a_teaser_is():
     assert html_text.main_text(f"<article><p>Read on</p></article><div><h2>Fish</h2><p>{PROSE}</p></div>") == f"Read on\nFish\n{PROSE}"
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', 'div class="story share"', 'div id="post-related"', "form", 'div class="comments-open"'])
+def test_a_misleading_wrapper_keeps_its_article(wrapper):
+    # Made-up page: the wrapper also holds things that do stand beside the article.
+    beside = f'<div class="sidebar"><p>{PROSE}</p></div><div class="comments"><h3>Replies</h3><p>{PROSE}</p><p>{PROSE}</p></div>'
+    page = f"<{wrapper}><h1>Fish</h1><p>{PROSE}</p><p>{PROSE}</p>{beside}</{wrapper.split()[0]}><footer><h2>Us</h2>{PROSE * 9}</footer>"
+    assert html_text.main_text(page) == f"Fish\n{PROSE}\n{PROSE}"
+
+
 def test_unclosed_markup_takes_linear_time():
     assert html_text.main_text("<a " * 100_000) is not None
     assert html_text.main_text("<div>" * 20_000 + "x") == "x"

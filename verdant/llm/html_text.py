@@ -7,6 +7,10 @@ share of stop words.  The second pass decides the blocks left open: a heading
 goes with the text below it, and anything else, such as a one-word paragraph,
 with its nearest decided neighbour.
 
+Names can mislead: a wrapper of the whole page may be called ``has-sidebar``, or be
+a form.  So an element that holds a heading and most of the page's running text is
+taken for its body, whatever its name, and only what stands inside is judged.
+
 Text inside and outside ``<article>`` and ``<main>`` is measured alike.  These
 elements only tip the balance where no block beside an open one is decided.
 """
@@ -73,34 +77,78 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
-    heading: bool = False
+    heading: str = ""
+    mark: int = 0
+
+    @property
+    def is_prose(self) -> bool:
+        """Whether this is running text: long enough, not of links, and with the usual share of stop words."""
+        if len(self.text) < LONG_CHARS or self.is_links:
+            return False
+        words = _WORD.findall(self.text.lower())
+        return sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
 
     @property
     def is_links(self) -> bool:
         return self.linked > LINK_SHARE * len(self.text)
 
 
+@dataclass
+class Mark:
+    """An element that its name or class calls something beside the article, with what it and those inside it hold."""
+
+    around: int
+    of_comments: bool = False
+    prose: int = 0
+    headings: set[str] = field(default_factory=set)
+
+
 def _place(name: str, attributes: str, around: str) -> str:
-    """Where the content of an element stands: ``article``, ``aside``, ``comment``, ``hidden`` or ``page``."""
-    if around in ("hidden", "comment"):
+    """Where the content of an element stands for certain: ``article``, ``aside``, ``hidden`` or ``page``."""
+    if around in ("hidden", "aside"):
         return around
-    words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[\W_]+", "".join(x or "" for x in m.groups()).lower())}
-    if "hidden" in attributes.lower() or "none" in attributes.lower():
-        if _HIDDEN.search(attributes):
-            return "hidden"
-    if name in ("html", "body"):
-        return around
-    if words & COMMENT_WORDS:
-        return "comment"
-    if name in ("article", "main"):
-        return around if around == "aside!" else "article"
+    if _HIDDEN.search(attributes):
+        return "hidden"
     if name in ("aside", "footer"):
-        return "aside!"
-    if name == "header" and around == "article":
-        return around
-    if name in ASIDE or words & ASIDE_WORDS:
-        return around if around == "aside!" else "aside"
-    return around
+        return "aside"
+    return "article" if name in ("article", "main") else around
+
+
+def _marked(name: str, attributes: str, place: str, mark: int, marks: list[Mark]) -> int:
+    """The innermost mark that holds for the content of an element; a new one is added to ``marks``."""
+    if name in ("html", "body"):
+        return mark
+    words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[\W_]+", "".join(x or "" for x in m.groups()).lower())}
+    of_comments = bool(words & COMMENT_WORDS)
+    if not of_comments:
+        if name in ("article", "main"):
+            # An article is one wherever it stands, except among reader comments.
+            return mark if marks[mark].of_comments else 0
+        if not (name in ASIDE or words & ASIDE_WORDS) or name == "header" and place == "article":
+            return mark
+    marks.append(Mark(mark, of_comments or marks[mark].of_comments))
+    return len(marks) - 1
+
+
+def _believed(blocks: list[Block], marks: list[Mark]) -> list[bool]:
+    """Whether the content of each mark stands beside the article.
+
+    One that holds a heading and most of the running text is the body of the
+    page, unless a mark around it is believed.  Reader comments may well be
+    longer than the article, so there it takes the main heading.
+    """
+    for block in blocks:
+        if block.place in ("article", "page"):
+            marks[block.mark].prose += len(block.text) if block.is_prose else 0
+            marks[block.mark].headings |= {block.heading} - {""}
+    for mark in reversed(marks[1:]):
+        marks[mark.around].prose += mark.prose
+        marks[mark.around].headings |= mark.headings
+    believed = [False]
+    for mark in marks[1:]:
+        holds_heading = "h1" in mark.headings if mark.of_comments else bool(mark.headings)
+        believed.append(believed[mark.around] or not (holds_heading and 2 * mark.prose > marks[0].prose))
+    return believed
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -108,7 +156,8 @@ def split_blocks(page: str) -> list[Block]:
     # A tag that the end of the page cuts off is no text, and looking for its end from every "<" would take long.
     whole = page.rfind(">") + 1
     page = page[:whole] + _CUT_TAG.split(page[whole:], maxsplit=1)[0]
-    blocks, open_elements, links, at = [Block("page")], [("", "page")], 0, 0
+    blocks, open_elements, links, at = [Block("page")], [("", "page", 0)], 0, 0
+    marks = [Mark(0)]
 
     def add(text: str) -> None:
         if text:
@@ -143,14 +192,21 @@ def split_blocks(page: str) -> list[Block]:
                 links = 1
             if name in SELF_CLOSING and open_elements[-1][0] == name:
                 open_elements.pop()
-            open_elements.append((name, _place(name, tag[3], open_elements[-1][1])))
-        if name in BLOCKS or open_elements[-1][1] != blocks[-1].place:
+            place = _place(name, tag[3], open_elements[-1][1])
+            open_elements.append((name, place, _marked(name, tag[3], place, open_elements[-1][2], marks)))
+        if name in BLOCKS or open_elements[-1][1:] != (blocks[-1].place, blocks[-1].mark):
             if name in BLOCKS:
                 links = 0
-            blocks.append(Block(open_elements[-1][1], heading=open_elements[-1][0] in HEADINGS))
+            name, place, mark = open_elements[-1]
+            blocks.append(Block(place, heading=name if name in HEADINGS else "", mark=mark))
     for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    believed = _believed(blocks, marks)
+    for block in blocks:
+        if believed[block.mark] and block.place != "hidden":
+            block.place = "aside"
+    return blocks
 
 
 def _decide(block: Block) -> bool | None:
@@ -160,10 +216,7 @@ def _decide(block: Block) -> bool | None:
     if block.is_links:
         # Links alone are a menu, but a heading may link to its own page.
         return None if block.heading else False
-    if len(block.text) < LONG_CHARS:
-        return None
-    words = _WORD.findall(block.text.lower())
-    return True if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
+    return True if block.is_prose else None
 
 
 def _settle(blocks: list[Block], otherwise: bool) -> list[bool]:
