@@ -63,8 +63,9 @@ def test_documents_align_like_the_plain_comparison(spark, tmp_path):
     most = {}
     for (_, b), n in counts.items():
         most[b] = max(n, most.get(b, 0))
-    rows = {r.doc_id: r for r in alignment.align_folder(spark, str(tmp_path)).collect()}
-    assert len(rows) == len(TEXTS)
+    found = alignment.align_folder(spark, str(tmp_path)).collect()
+    rows = {r.doc_id: r for r in found}
+    assert len(found) == len(rows) == len(TEXTS)
     for i, (n_a, n_b, groups, links) in enumerate(expected):
         digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
         best = sum(counts[x] == most[x[1]] for x in links)

@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -169,7 +169,7 @@ def align_texts(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame:
         known = _vocabularies(rank_file, model_file)
         for batch in batches:
             start = 0
-            for texts in portions(batch["text"], 2 << 20):
+            for texts in portions(batch["text"], 1 << 20):
                 with without_cycle_search():
                     found = _align(texts, known)
                 others = batch.slice(start, len(texts)).columns[:-1]
@@ -182,31 +182,26 @@ def align_texts(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame:
     return docs.mapInArrow(aligned, kind)
 
 
-def count_links(spark: SparkSession, rows: DataFrame, vocabulary: int, links: str = "links") -> DataFrame:
-    """``rows`` with how common their links are in all of them.
+def count_links(rows: DataFrame, vocabulary: int, links: str = "links") -> DataFrame:
+    """``rows`` without their ``links``, but with how common these are in all rows.
 
     Adds ``n_best``, the links whose pair of ids is the most frequent one of
     its second id, ties included, and ``count_sum``, the sum of the pairs'
-    counts.  ``vocabulary`` is the size of the second one.
+    counts; both are 0 without links.  ``vocabulary`` is the size of the second
+    one.  The other columns must be of types that can be grouped.
     """
-    pairs = rows.select(F.explode(links).alias("link")).groupBy("link").count().toPandas().sort_values("link")
-    known, counts = pairs["link"].to_numpy(np.int64), pairs["count"].to_numpy(np.int64)
-    most = np.zeros(vocabulary, np.int64)
-    np.maximum.at(most, known % vocabulary, counts)
-    best = counts == most[known % vocabulary]
-
-    @F.arrow_udf("struct<n_best:long,count_sum:long>")
-    def weigh(lists: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())]))]
-        for start in range(0, len(lists), 500):
-            part = lists.slice(start, 500)
-            found = np.searchsorted(known, part.flatten().to_numpy(zero_copy_only=False))
-            ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))))
-            sums = [np.diff(np.concatenate(([0], np.cumsum(x[found])))[ends]) for x in (best.astype(np.int64), counts)]
-            parts.append(pa.StructArray.from_arrays(list(map(pa.array, sums)), ["n_best", "count_sum"]))
-        return pa.concat_arrays(parts)
-
-    return rows.withColumn("_weighed", weigh(links)).select("*", "_weighed.*").drop("_weighed")
+    link, count = F.col("_link"), F.col("_count")
+    pairs = rows.select(F.explode(links).alias("_link")).groupBy("_link").agg(F.count("*").alias("_count"))
+    most = F.max(count).over(Window.partitionBy(link % vocabulary))
+    pairs = pairs.withColumn("_best", (count == most).cast("long"))
+    others = [c for c in rows.columns if c != links]
+    # A row's links stay in its task, which adds them up before anything is shuffled.
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    each = numbered.select("_row", *others, F.explode_outer(links).alias("_link"))
+    # The vocabularies bound the number of pairs, so each executor can hold them.
+    return each.join(F.broadcast(pairs), "_link", "left").groupBy("_row", *others).agg(
+        F.coalesce(F.sum("_best"), F.lit(0)).alias("n_best"), F.coalesce(F.sum(count), F.lit(0)).alias("count_sum")
+    ).drop("_row")
 
 
 def align_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -224,6 +219,6 @@ def align_folder(spark: SparkSession, root: str) -> DataFrame:
         F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "aligned.links",
     )
     vocabulary = sentencepiece.SentencePieceProcessor(model_file=model_file).get_piece_size()
-    return count_links(spark, checkpointed(rows, spark), vocabulary).select(
+    return count_links(checkpointed(rows, spark), vocabulary).select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
     )
