@@ -163,6 +163,13 @@ def test_strict_spans_equal_a_plain_search(spark):
         assert spans == strict_spans(PRIVATE_TEXTS[row["doc_id"]]), row["doc_id"]
 
 
+def test_counts_tell_the_kinds_apart(spark, tmp_path):
+    texts_of(spark, PRIVATE_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data.find_personal_data(spark, str(tmp_path)).collect():
+        kinds = [kind for _, kind, _ in strict_spans(PRIVATE_TEXTS[row["doc_id"]])]
+        assert [row["n_email"], row["n_ip"], row["n_card"], row["n_phone"]] == [kinds.count(k) for k in range(4)], row["doc_id"]
+
+
 def test_redaction_masks_spans_and_keeps_the_rest(spark):
     texts = ["mail x@y.example now", None, "nothing", "ip 10.0.0.1, 4111 1111 1111 1111."]
     rows = personal_data.redact(spark, texts_of(spark, texts)).orderBy("doc_id").collect()

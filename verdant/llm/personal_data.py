@@ -238,9 +238,13 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     candidates = checkpointed(with_candidates(docs).drop("text"), spark)
     found = with_personal_data(candidates, fit_span_classifier(spark, candidates))
     strict = F.filter("spans", lambda s: s["kind"] < KINDS.index("number"))
+
+    def count_of(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)),
+        *(count_of(k).alias(f"n_{KINDS[k]}") for k in range(4)),
         F.sha2(_written(strict), 256).alias("base_sha256"),
         _written(F.col("spans")).alias("spans"),
     )
