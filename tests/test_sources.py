@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from verdant.sources.labelled_csv import read_labelled_csv
 from verdant.sources.requests import request_rows
@@ -79,6 +80,20 @@ def test_labelled_csv_numbers_lines_across_splits(spark):
     assert all(r.line == int(r.a) + 1 for r in got)
 
 
+@pytest.mark.parametrize("header", [True, False])
+def test_labelled_csv_takes_a_folder_of_parts_as_one_file(spark, header):
+    folder = tempfile.mkdtemp(prefix="csv-") + "/log"
+    rows = spark.range(0, 5000, 1, 7).select(F.col("id").alias("a"), (F.col("id") / 2).alias("b"), F.lit("c").alias("species"))
+    rows.write.option("header", header).csv(folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_labelled_csv(spark, [folder], ["a", "b"], "species").select("file", "line", "a").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.line, r.a) for r in got) == [(i + 1, float(i)) for i in range(5000)]
+    assert {r.file.rsplit("/", 1)[1] for r in got} == {"log"}
+
+
 @pytest.mark.parametrize("body", ["", "{}", '{"columns": null, "data": [[1]]}'])
 def test_empty_and_partial_bodies(spark, body):
     rows, bad = request_rows(payloads(spark, [body]), FEATURES)
