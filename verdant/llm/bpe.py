@@ -4,11 +4,11 @@ Encoding.  The merge ranks define one valid token sequence for every byte
 string, and a sequence is valid exactly if each two neighbouring tokens are:
 merging the bytes of the two gives the two back.  So after each byte there is
 one valid last token for the text read so far.  The encoder is a finite-state
-transducer over bytes.  Its state holds the token sequences that can still go
-on, one for each start of a token that may be unfinished; what all of them
-share is final and is emitted.  No token is longer than the longest vocabulary
-entry, which bounds the lookahead.  States and transitions are made when first
-needed and kept, so a text costs one table lookup for each byte.
+transducer over bytes.  Its state is the longest end of the text read so far
+that begins a vocabulary entry, and with it come all tokens that can end there;
+the one that may follow the valid last token before it is the next.  So there
+are no more states than beginnings of entries, whatever is read.  States and
+transitions are made when first needed and kept.
 
 Decoding.  Tokens are joined chunk by chunk, and an incremental UTF-8 decoder
 holds back the bytes of a character that the next chunk completes.
@@ -20,6 +20,7 @@ import base64
 import codecs
 import gc
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -30,10 +31,9 @@ from pyspark.sql import functions as F
 
 #: The split pattern published with the rank files: each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States and encoded pieces that a worker keeps before it starts either table anew.
-KEPT_STATES, KEPT_PIECES = 120_000, 400_000
+#: Judged pairs of tokens and encoded pieces that a worker keeps before it starts either table anew.
+KEPT_PAIRS, KEPT_PIECES = 1_000_000, 400_000
 DECODE_CHUNK = 4_096
-_BYTES = [bytes((b,)) for b in range(256)]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,29 +43,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Lazily determinised encoder of one vocabulary."""
+    """Encoder and decoder of one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.valid: dict[tuple[int, int], bool] = {}
+        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
+        #: For each token, whether it may follow another one, as far as known.
+        self.follows: dict[int, dict[int | None, bool]] = {}
+        self.judged = 0
+        # A state: its transitions by byte, its text, and the tokens that end it, each with its length and what it may follow.
+        self.states: dict[bytes, tuple[dict, bytes, list]] = {}
+        self.start = self._state(b"")
         self.pieces = _Pieces(self)
-        self._forget()
-
-    def _forget(self) -> None:
-        """Start an empty state table; states refer to each other, so the old ones are taken apart."""
-        for state in getattr(self, "states", {}).values():
-            state[0].clear()
-        # A state: its transitions by byte, and its key: the last emitted token and the open starts,
-        # each with its unfinished bytes and the tokens owed before it.  The last start is the end of the text so far.
-        self.states: dict[tuple, tuple[dict, tuple]] = {}
-        self.start = self._state((None, ((b"", ()),)))
-
-    def _state(self, key: tuple) -> tuple[dict, tuple]:
-        found = self.states.get(key)
+
+    def _state(self, text: bytes) -> tuple[dict, bytes, list]:
+        """The state after ``text``, which begins a vocabulary entry."""
+        found = self.states.get(text)
         if found is None:
-            found = self.states[key] = ({}, key)
+            ranks = ((len(text) - i, self.ranks.get(text[i:])) for i in range(len(text)))
+            ends = [(size, rank, self.follows.setdefault(rank, {})) for size, rank in ranks if rank is not None]
+            found = self.states[text] = ({}, text, ends)
         return found
 
     def _merged(self, data: bytes) -> list[int]:
@@ -83,48 +81,47 @@ class Transducer:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], never)
         return [self.ranks[p] for p in parts]
 
-    def _may_follow(self, pair: tuple[int | None, int]) -> bool:
-        """Whether the second token may follow the first; after None, whether it may start a text."""
-        before, token = pair
-        left = b"" if before is None else self.tokens[before]
-        found = self.valid[pair] = self._merged(left + self.tokens[token]) == [t for t in pair if t is not None]
+    def _may_follow(self, before: int | None, token: int) -> bool:
+        """Whether ``token`` may follow the one before; after None, whether it may start a text."""
+        if self.judged >= KEPT_PAIRS:
+            self.judged = 0
+            for known in self.follows.values():
+                known.clear()
+        left, pair = (b"", [token]) if before is None else (self.tokens[before], [before, token])
+        self.judged += 1
+        found = self.follows[token][before] = self._merged(left + self.tokens[token]) == pair
+        return found
+
+    def _step(self, state: tuple[dict, bytes, list], byte: int) -> tuple[dict, bytes, list]:
+        """Make the transition of ``state`` on ``byte``."""
+        text = state[1] + bytes((byte,))
+        while text not in self.prefixes:
+            text = text[1:]
+        found = state[0][byte] = self._state(text)
         return found
 
-    def _step(self, state: tuple[dict, tuple], byte: int) -> tuple[tuple, tuple]:
-        """Make the transition of ``state`` on ``byte``: the next state and the tokens now certain."""
-        last, starts = state[1]
-        read, rank_of, known = _BYTES[byte], self.ranks.get, self.valid.get
-        longer, ended = [], None
-        for unfinished, owed in starts:
-            grown = unfinished + read
-            if ended is None and (rank := rank_of(grown)) is not None:
-                pair = (owed[-1] if owed else last, rank)
-                fits = known(pair)
-                if self._may_follow(pair) if fits is None else fits:
-                    ended = (*owed, rank)
-            if grown in self.prefixes:
-                longer.append((grown, owed))
-        longer.append((b"", ended))
-        # What all open starts owe alike is certain; the earliest start owes the fewest tokens.
-        out = longer[0][1]
-        while out and any(owed[: len(out)] != out for _, owed in longer):
-            out = out[:-1]
-        if out:
-            last, longer = out[-1], [(unfinished, owed[len(out) :]) for unfinished, owed in longer]
-        move = state[0][byte] = (self._state((last, tuple(longer))), out)
-        return move
-
-    def encode_piece(self, data: bytes) -> tuple[int, ...]:
+    def encode_piece(self, data: bytes) -> list[int]:
         """Tokens of one piece of text."""
-        if len(self.states) > KEPT_STATES:
-            self._forget()
-        state, ids = self.start, []
-        for byte in data:
-            move = state[0].get(byte) or self._step(state, byte)
-            state = move[0]
-            if move[1]:
-                ids += move[1]
-        return (*ids, *state[1][1][-1][1])
+        if (whole := self.ranks.get(data)) is not None:
+            return [whole]
+        state = self.start
+        # For each number of bytes read: the valid last token, and its length.
+        last: list[int | None] = [None]
+        sizes = [0]
+        for end, byte in enumerate(data, 1):
+            state = state[0].get(byte) or self._step(state, byte)
+            for size, rank, follows in state[2]:
+                before = last[end - size]
+                fits = follows.get(before)
+                if self._may_follow(before, rank) if fits is None else fits:
+                    break
+            last.append(rank)
+            sizes.append(size)
+        ids, end = [], len(data)
+        while end:
+            ids.append(last[end])
+            end -= sizes[end]
+        return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         """Tokens of a whole text, each match of the split pattern by itself."""
@@ -144,7 +141,7 @@ class _Pieces(dict):
         self.coder = coder
 
     def __missing__(self, piece: str) -> bytes:
-        found = np.array(self.coder.encode_piece(piece.encode("utf-8", "replace")), np.int32).tobytes()
+        found = array("i", self.coder.encode_piece(piece.encode("utf-8", "replace"))).tobytes()
         if len(self) >= KEPT_PIECES:
             self.clear()
         if len(piece) <= 32:
@@ -171,7 +168,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", name: str
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = _transducer(rank_file)
-        # The tables hold a million small tuples and no cycles; searching them for cycles would take a third of the time.
+        # The tables hold a million small objects and no cycles; searching them for cycles would take a third of the time.
         gc.disable()
         try:
             rows = [coder.encode(x.as_py() or "") for x in texts]
