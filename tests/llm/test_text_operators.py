@@ -45,6 +45,22 @@ def test_tokens_equal_the_public_encoder_and_decode_back(spark, rank_file):
         assert row["decoded"] == text
 
 
+def test_texts_are_encoded_once_for_ids_and_decoded_texts(spark, rank_file):
+    docs = texts_of(spark, ODD_TEXTS)
+    coded = bpe.decode_ids(bpe.encode_texts(docs, rank_file), rank_file).select(F.size("token_ids"), F.length("decoded"))
+    plan = coded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("encode(text") == 1
+
+
+def test_pieces_are_encoded_alike_in_any_order_and_after_others_are_forgotten(monkeypatch, rank_file):
+    ranks = bpe.read_ranks(rank_file)
+    known = tiktoken.Encoding("known", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    monkeypatch.setattr(bpe, "KEPT_PIECES", 2)
+    coder = bpe.Transducer(ranks)
+    for text in ("unthinkably unthinkable", "unthinkablest thinkablest", "zz unthinkably", "x" * 50 + " unthinkably"):
+        assert coder.encode(text).tolist() == known.encode_ordinary(text)
+
+
 def test_characters_split_between_tokens_are_decoded_whole(spark, rank_file):
     text = "日本語😀" * 3_000
     coder = bpe.Transducer(bpe.read_ranks(rank_file))

@@ -8,7 +8,9 @@ transducer over bytes.  Its state is the longest end of the text read so far
 that begins a vocabulary entry, and with it come all tokens that can end there;
 the one that may follow the valid last token before it is the next.  So there
 are no more states than beginnings of entries, whatever is read.  States and
-transitions are made when first needed and kept.
+transitions are made when first needed and kept.  Texts repeat most of their
+words, so the transducer reads the different pieces of many texts, in order, and
+goes on from what each has in common with the one before.
 
 Decoding.  Tokens are joined chunk by chunk, and an incremental UTF-8 decoder
 holds back the bytes of a character that the next chunk completes.
@@ -21,6 +23,7 @@ import codecs
 import gc
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,9 +34,11 @@ from pyspark.sql import functions as F
 
 #: The split pattern published with the rank files: each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Judged pairs of tokens and encoded pieces that a worker keeps before it starts either table anew.
+#: Judged pairs of tokens that a worker keeps before it starts anew, and encoded pieces before it forgets those that the next texts lack.
 KEPT_PAIRS, KEPT_PIECES = 1_000_000, 400_000
 DECODE_CHUNK = 4_096
+#: Characters of the texts whose different pieces are encoded together.
+PORTION = 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -100,32 +105,68 @@ class Transducer:
         found = state[0][byte] = self._state(text)
         return found
 
-    def encode_piece(self, data: bytes) -> list[int]:
-        """Tokens of one piece of text."""
-        if (whole := self.ranks.get(data)) is not None:
-            return [whole]
-        state = self.start
-        # For each number of bytes read: the valid last token, and its length.
+    def encode_pieces(self, pieces: Iterable[bytes]) -> Iterator[list[int]]:
+        """Tokens of each piece of text.  A beginning shared with the piece read before is not read again."""
+        read = b""
+        # For each number of bytes read: the state, the valid last token, and its length.
+        states: list[tuple[dict, bytes, list]] = [self.start]
         last: list[int | None] = [None]
         sizes = [0]
-        for end, byte in enumerate(data, 1):
-            state = state[0].get(byte) or self._step(state, byte)
-            for size, rank, follows in state[2]:
-                before = last[end - size]
-                fits = follows.get(before)
-                if self._may_follow(before, rank) if fits is None else fits:
+        for data in pieces:
+            if (whole := self.ranks.get(data)) is not None:
+                yield [whole]
+                continue
+            end = 0
+            for a, b in zip(read, data):
+                if a != b:
                     break
-            last.append(rank)
-            sizes.append(size)
-        ids, end = [], len(data)
-        while end:
-            ids.append(last[end])
-            end -= sizes[end]
-        return ids[::-1]
+                end += 1
+            del states[end + 1 :], last[end + 1 :], sizes[end + 1 :]
+            read, state = data, states[end]
+            for end, byte in enumerate(data[end:], end + 1):
+                state = state[0].get(byte) or self._step(state, byte)
+                for size, rank, follows in state[2]:
+                    before = last[end - size]
+                    fits = follows.get(before)
+                    if self._may_follow(before, rank) if fits is None else fits:
+                        break
+                states.append(state)
+                last.append(rank)
+                sizes.append(size)
+            ids, end = [], len(data)
+            while end:
+                ids.append(last[end])
+                end -= sizes[end]
+            yield ids[::-1]
+
+    def encode_together(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Tokens of each text, each match of the split pattern by itself."""
+        split = [_split(text) for text in texts]
+        different = set().union(*split)
+        if len(self.pieces) >= KEPT_PIECES:
+            again = {piece: self.pieces[piece] for piece in different.intersection(self.pieces)}
+            self.pieces.clear()
+            self.pieces.update(again)
+        new = sorted(piece for piece in different.difference(self.pieces) if len(piece) <= 32)
+        for piece, ids in zip(new, self.encode_pieces(piece.encode("utf-8", "replace") for piece in new)):
+            self.pieces[piece] = array("i", ids).tobytes()
+        for pieces in split:
+            yield np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Tokens of each text; as many texts as fill a portion are encoded together."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size >= PORTION:
+                yield from self.encode_together(waiting)
+                waiting, size = [], 0
+        yield from self.encode_together(waiting)
 
     def encode(self, text: str) -> np.ndarray:
-        """Tokens of a whole text, each match of the split pattern by itself."""
-        return np.frombuffer(b"".join(map(self.pieces.__getitem__, _split(text))), np.int32)
+        """Tokens of a whole text."""
+        return next(self.encode_together([text]))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a token sequence; bytes that are no UTF-8 become replacement characters."""
@@ -135,18 +176,13 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Packed tokens of the pieces met so far; a new piece is encoded when it is looked up."""
+    """Packed tokens of short pieces met so far; a long piece is encoded whenever it is looked up."""
 
     def __init__(self, coder: Transducer):
         self.coder = coder
 
     def __missing__(self, piece: str) -> bytes:
-        found = array("i", self.coder.encode_piece(piece.encode("utf-8", "replace"))).tobytes()
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        if len(piece) <= 32:
-            self[piece] = found
-        return found
+        return array("i", next(self.coder.encode_pieces([piece.encode("utf-8", "replace")]))).tobytes()
 
 
 _split = regex.compile(SPLIT_PATTERN).findall
@@ -171,13 +207,14 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", name: str
         # The tables hold a million small objects and no cycles; searching them for cycles would take a third of the time.
         gc.disable()
         try:
-            rows = [coder.encode(x.as_py() or "") for x in texts]
+            rows = list(coder.encode_all(x.as_py() or "" for x in texts))
         finally:
             gc.enable()
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
 
-    return docs.withColumn(name, encode(F.col(text)))
+    # Spark repeats a deterministic function for each column made from its result, here the ids and what is decoded from them.
+    return docs.withColumn(name, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_ids(docs: DataFrame, rank_file: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
